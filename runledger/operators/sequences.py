@@ -22,11 +22,12 @@ def consecutive_pairs(
 ) -> DataFrame:
     """Rows ``(group, prev_value, value)`` for each row after the first of its group.
 
-    ``order`` columns sort rows ascending within the group; ``bucket`` must not decrease along
-    that order (e.g. the hour of the first order column).
+    Rows sort ascending by ``order``, then by ``value``; ``bucket`` must not decrease along that
+    order (e.g. the hour of the first order column).
     """
     rows = df.select(group, *order, value).withColumn("_bucket", bucket)
-    w = Window.partitionBy(group, "_bucket").orderBy(*[F.col(c).asc() for c in order])
+    # Rows equal on every order column are ordered by the value, as the bucket ends are.
+    w = Window.partitionBy(group, "_bucket").orderBy(*[F.col(c).asc() for c in (*order, value)])
     inner = (
         rows.withColumn("_pos", F.row_number().over(w))
         .withColumn("_prev", F.lag(value).over(w))
