@@ -92,7 +92,8 @@ def found_dates(evaluations: DataFrame, target_dates: DataFrame) -> DataFrame:
     return distinct_dates(target_dates).join(_stored_dates(evaluations), "date", "left_semi")
 
 
-def _run_flags(scoped_runs: DataFrame, evaluator: str) -> DataFrame:
+def run_flags(scoped_runs: DataFrame, evaluator: str = config.EVALUATOR) -> DataFrame:
+    """Per run: its date, whether it is the evaluator's, has outputs, and its named experiment."""
     detailed = F.col("name") == evaluator
     exp = payload.experiment_text(payload.top_level("metadata"))
     return scoped_runs.select(
@@ -109,7 +110,7 @@ def run_funnel_by_date(scoped_runs: DataFrame, evaluator: str = config.EVALUATOR
     The experiment set counts every non-empty name on the evaluator's runs, with or without
     outputs and excluded names included.
     """
-    flags = _run_flags(scoped_runs, evaluator)
+    flags = run_flags(scoped_runs, evaluator)
     return flags.groupBy("date").agg(
         F.count(F.lit(1)).alias("total_runs"),
         F.count_if("detailed").alias("detailed_eval_runs"),
@@ -210,7 +211,7 @@ def sample_runs_per_date(
 
 def experiment_sets(scoped_runs: DataFrame, evaluator: str = config.EVALUATOR) -> DataFrame:
     """Distinct (date, experiment_name) of the funnel's experiment sets."""
-    flags = _run_flags(scoped_runs, evaluator)
+    flags = run_flags(scoped_runs, evaluator)
     return (
         flags.where(F.col("experiment").isNotNull())
         .select("date", F.col("experiment").alias("experiment_name"))

@@ -24,12 +24,14 @@ def extract_evaluations(
     project: str | None = config.PROJECT,
     evaluator: str = config.EVALUATOR,
     excluded_prefix: str = config.EXCLUDED_PREFIX,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """One evaluation per accepted run.
 
     Accepted: the project (if given), a start_time, the evaluator's name, outputs with a key, and
     an experiment not starting with the excluded prefix (null names stay). Ticket, verdict and
     experiment come from the payloads; absent keys give nulls and text is kept as it is.
+    ``carry`` names extra input columns passed through unchanged.
     """
     scoped = runs.where(F.col("start_time").isNotNull() & (F.col("name") == evaluator))
     if project is not None:
@@ -40,6 +42,7 @@ def extract_evaluations(
         payload.top_level("inputs").alias("_in"),
         payload.top_level("outputs").alias("_out"),
         payload.top_level("metadata").alias("_meta"),
+        *carry,
     ).where(payload.is_object_with_keys(F.col("_out")))
     ticket_id, ticket_type = payload.ticket_fields(F.col("_in"))
     out = F.col("_out")
@@ -54,6 +57,7 @@ def extract_evaluations(
         F.col("id").alias("run_id"),
         F.col("start_time"),
         F.lit(evaluator).alias("evaluation_key"),
+        *carry,
     )
     return flat.where(~names.is_excluded(F.col("experiment_name"), excluded_prefix))
 

@@ -100,10 +100,13 @@ def upsert_by_key(
     """
     cols = schema.fieldNames()
     staged = materialize(new_rows.select(*cols))
+    n = staged.count()
+    if n == 0:
+        return 0
     new_keys = staged.select(key).distinct()
     if not table_exists(spark, path):
         append_partitioned(staged, path, partition_col)
-        return staged.count()
+        return n
     stored = spark.read.schema(schema).parquet(path).select(*cols)
     # Dates holding an older copy of a new key: only the key and date columns are read.
     old_dates = stored.select(key, partition_col).join(new_keys, key, "left_semi")
@@ -115,4 +118,4 @@ def upsert_by_key(
     kept = stored.where(F.col(partition_col).isin(touched)).join(new_keys, key, "left_anti")
     merged = materialize(kept.unionByName(staged))
     overwrite_partitions(merged, path, partition_col)
-    return staged.count()
+    return n
