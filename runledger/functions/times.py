@@ -69,3 +69,9 @@ def epoch_micros(ts: Column) -> Column:
     secs_of_day = F.hour(ts) * 3600 + F.minute(ts) * 60
     micros_of_minute = (F.extract(F.lit("SECOND"), ts) * 1000000).cast("bigint")
     return day * 86400000000 + secs_of_day.cast("bigint") * 1000000 + micros_of_minute
+
+
+def iso_text(ts: Column) -> Column:
+    """ISO-8601 text of a timestamp, without a fraction when the microseconds are zero."""
+    full = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    return F.regexp_replace(full, r"\.000000$", "")

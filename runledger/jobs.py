@@ -349,3 +349,16 @@ def name_matches_date(spark, data_dir) -> DataFrame:
     return audit.name_matches_date(_target_runs(spark, data_dir))
 
 
+
+
+# ---- data-quality checks ------------------------------------------------------------------
+
+
+def channel_quality_breakdown(spark, data_dir) -> DataFrame:
+    """Daily quality counts per conversation channel of the ticket."""
+    return analytics.channel_quality_breakdown(_t(spark, data_dir).runs())
+
+
+def near_miss_labels(spark, data_dir) -> DataFrame:
+    """Labels that differ only by case or surrounding blanks."""
+    return analytics.near_miss_labels(_t(spark, data_dir).runs(), _log_evaluations(spark, data_dir))

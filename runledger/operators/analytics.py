@@ -162,3 +162,49 @@ def payload_shape_profile(runs: DataFrame) -> DataFrame:
         ).alias("_s")
     )
     return shapes.groupBy("_s.column_name", "_s.shape").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def channel_quality_breakdown(runs: DataFrame) -> DataFrame:
+    """Daily good, bad and ugly counts per conversation channel (``inputs.channel``).
+
+    Runs without a channel form their own (null) group; copies count as rows.
+    """
+    rows = ingest_evaluations_with_channel(runs)
+    return rows.groupBy("date", "channel").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("quality").isin(*config.GOOD_LABELS)).alias("good"),
+        F.count_if(F.col("quality").isin(*config.BAD_LABELS)).alias("bad"),
+        F.count_if(F.col("quality").isin(*config.UGLY_LABELS)).alias("ugly"),
+        F.avg("score").alias("avg_score"),
+    )
+
+
+def ingest_evaluations_with_channel(runs: DataFrame) -> DataFrame:
+    from runledger.operators.ingest import extract_evaluations
+
+    return extract_evaluations(runs, input_fields=("channel",))
+
+
+def near_miss_labels(runs: DataFrame, evaluations: DataFrame) -> DataFrame:
+    """Raw labels that collapse to one key when case and surrounding blanks are ignored.
+
+    Audits the evaluator name of every run and the ticket type and quality of the extracted
+    evaluations. One row per column and raw value whose folded key has two or more raw values:
+    ``column_name, folded, raw_value, row_count``.
+    """
+    values = (
+        runs.select(F.lit("name").alias("column_name"), F.col("name").alias("raw_value"))
+        .unionByName(evaluations.select(F.lit("ticket_type").alias("column_name"), F.col("ticket_type").alias("raw_value")))
+        .unionByName(evaluations.select(F.lit("quality").alias("column_name"), F.col("quality").alias("raw_value")))
+        .where(F.col("raw_value").isNotNull())
+    )
+    counts = values.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("row_count"))
+    counts = counts.withColumn("folded", F.lower(F.trim(F.col("raw_value"))))
+    spread = (
+        counts.groupBy("column_name", "folded")
+        .agg(F.count(F.lit(1)).alias("_variants"))
+        .where(F.col("_variants") >= 2)
+    )
+    return counts.join(spread, ["column_name", "folded"], "left_semi").select(
+        "column_name", "folded", "raw_value", "row_count"
+    )

@@ -25,13 +25,15 @@ def extract_evaluations(
     evaluator: str = config.EVALUATOR,
     excluded_prefix: str = config.EXCLUDED_PREFIX,
     carry: tuple[str, ...] = (),
+    input_fields: tuple[str, ...] = (),
 ) -> DataFrame:
     """One evaluation per accepted run.
 
     Accepted: the project (if given), a start_time, the evaluator's name, outputs with a key, and
     an experiment not starting with the excluded prefix (null names stay). Ticket, verdict and
     experiment come from the payloads; absent keys give nulls and text is kept as it is.
-    ``carry`` names extra input columns passed through unchanged.
+    ``carry`` names extra input columns passed through unchanged; ``input_fields`` adds
+    top-level keys of ``inputs`` as text columns of the same name.
     """
     scoped = runs.where(F.col("start_time").isNotNull() & (F.col("name") == evaluator))
     if project is not None:
@@ -58,6 +60,7 @@ def extract_evaluations(
         F.col("start_time"),
         F.lit(evaluator).alias("evaluation_key"),
         *carry,
+        *[F.col("_in")[k].alias(k) for k in input_fields],
     )
     return flat.where(~names.is_excluded(F.col("experiment_name"), excluded_prefix))
 
@@ -114,6 +117,16 @@ def classify_experiment_names(runs: DataFrame) -> DataFrame:
     )
 
 
+def newest_runs(runs: DataFrame, n: int) -> DataFrame:
+    """The ``n`` newest runs (start_time descending, then id), as a capped listing would give.
+
+    A global top-k: each partition keeps its own top ``n`` before a single merge.
+    """
+    return runs.where(F.col("start_time").isNotNull()).orderBy(
+        F.col("start_time").desc(), F.col("id").asc()
+    ).limit(n)
+
+
 def cap_runs(
     runs: DataFrame, cap: int = config.RUNS_PER_DATE_CAP, project: str = config.PROJECT
 ) -> DataFrame:

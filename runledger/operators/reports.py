@@ -45,6 +45,18 @@ def display_summary(
     )
 
 
+def filter_ticket_type(df: DataFrame, ticket_type: str = config.ALL_TICKET_TYPES) -> DataFrame:
+    """Rows of exactly one ticket type; ``All`` turns the filter off (null types stay)."""
+    if ticket_type == config.ALL_TICKET_TYPES:
+        return df
+    return df.where(F.col("ticket_type") == ticket_type)
+
+
+def filter_date_range(df: DataFrame, start_date, end_date) -> DataFrame:
+    """Rows dated in [start_date, end_date]; on a date-partitioned table this prunes partitions."""
+    return df.where(F.col("date").between(date_lit(start_date), date_lit(end_date)))
+
+
 def daily_breakdown(
     evaluations: DataFrame,
     start_date,
@@ -56,9 +68,7 @@ def daily_breakdown(
     Other and null qualities count in the total only. ``All`` turns the type filter off; any
     other value keeps exactly that type, so null types drop out.
     """
-    rows = evaluations.where(F.col("date").between(date_lit(start_date), date_lit(end_date)))
-    if ticket_type != config.ALL_TICKET_TYPES:
-        rows = rows.where(F.col("ticket_type") == ticket_type)
+    rows = filter_ticket_type(filter_date_range(evaluations, start_date, end_date), ticket_type)
     return (
         rows.groupBy("date", "ticket_type")
         .agg(
@@ -157,10 +167,16 @@ def table_row_counts(evaluations: DataFrame, latest_experiments: DataFrame) -> D
 
 
 def list_experiments(
-    latest_experiments: DataFrame, excluded_prefix: str = config.EXCLUDED_PREFIX
+    latest_experiments: DataFrame,
+    excluded_prefix: str = config.EXCLUDED_PREFIX,
+    newest_first: bool = True,
 ) -> DataFrame:
-    """Stored latest experiments with a display date taken from the name; repeats stay."""
+    """Stored latest experiments with a display date taken from the name; repeats stay.
+
+    Ordered by date (newest first unless ``newest_first`` is false), then type, nulls first.
+    """
     name = F.col("experiment_name")
+    date_order = F.col("date").desc() if newest_first else F.col("date").asc()
     return (
         latest_experiments.where(~names.is_excluded(name, excluded_prefix))
         .select(
@@ -171,7 +187,7 @@ def list_experiments(
             "run_count",
             F.date_format("updated_at", "yyyy-MM-dd HH:mm").alias("updated"),
         )
-        .orderBy(F.col("date").desc(), F.col("experiment_type").asc_nulls_first())
+        .orderBy(date_order, F.col("experiment_type").asc_nulls_first())
     )
 
 

@@ -119,3 +119,43 @@ def upsert_by_key(
     merged = materialize(kept.unionByName(staged))
     overwrite_partitions(merged, path, partition_col)
     return n
+
+
+def write_batch_part(df: DataFrame, path: str, partition_col: str, batch_id: int) -> None:
+    """Write one stream batch's state under ``{partition_col}=v/batch_id=N``.
+
+    Only the (value, batch) partitions present are replaced, so a replayed batch overwrites its
+    own earlier output instead of adding to it.
+    """
+    (
+        df.withColumn("batch_id", F.lit(batch_id))
+        .repartition(partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col, "batch_id")
+        .parquet(path)
+    )
+
+
+def read_partitions(
+    spark: SparkSession,
+    path: str,
+    partition_col: str,
+    values,
+    schema: StructType | None = None,
+    check: bool = True,
+) -> DataFrame | None:
+    """Read only the listed partitions of a table (only their folders are listed).
+
+    With ``check`` false the caller knows every listed partition exists. Returns None when none
+    of them exists.
+    """
+    paths = [f"{path.rstrip('/')}/{partition_col}={v}" for v in values]
+    if check:
+        paths = [p for p in paths if table_exists(spark, p)]
+    if not paths:
+        return None
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths)
