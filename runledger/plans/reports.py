@@ -51,7 +51,7 @@ def materialize_reports(
         version = f"{out_dir.rstrip('/')}/v-{uuid.uuid4().hex}"
         counts = []
         for name, df in build_reports(cached, latest_experiments, today, days).items():
-            df.coalesce(1).write.mode("overwrite").parquet(f"{version}/{name}")
+            df.write.mode("overwrite").parquet(f"{version}/{name}")
             counts.append((name, spark.read.parquet(f"{version}/{name}").count()))
         spark.createDataFrame([(version,)], "path STRING").coalesce(1).write.mode(
             "overwrite"

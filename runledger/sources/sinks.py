@@ -62,8 +62,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _writer(df: DataFrame, partition_col: str):
-    # Rows of one date are gathered before the write, so each date gets few, large files.
-    return df.repartition(partition_col).write.partitionBy(partition_col)
+    # Rows of one date are gathered so each date gets few, large files; the rebalance hint lets
+    # adaptive execution split a date that holds a large share of the rows across tasks.
+    return df.hint("rebalance", partition_col).write.partitionBy(partition_col)
 
 
 def append_partitioned(df: DataFrame, path: str, partition_col: str = "date") -> None:
@@ -129,7 +130,7 @@ def write_batch_part(df: DataFrame, path: str, partition_col: str, batch_id: int
     """
     (
         df.withColumn("batch_id", F.lit(batch_id))
-        .repartition(partition_col)
+        .hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col, "batch_id")

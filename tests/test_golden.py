@@ -9,7 +9,8 @@ from runledger.operators import audit, ingest, reports
 from runledger.plans.sync import StorePaths, read_evaluations, read_latest_experiments, sync_runs
 from tests.runs_fixture import GOLDEN, GOLDEN_TARGETS, dates_df, runs_df
 
-D = lambda day: dt.date(2025, 8, day)
+def D(day):
+    return dt.date(2025, 8, day)
 
 
 @pytest.fixture(scope="module")

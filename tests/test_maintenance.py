@@ -14,9 +14,13 @@ T = dt.datetime
 
 def store_rows(spark):
     ddl = "id BIGINT, " + schemas.EVALUATIONS_DDL + ", store STRING"
-    r = lambda i, day, run, q, created, store: (
-        i, dt.date(2025, 8, day), 1, "t", q, None, 0.5, "e", run, T(2025, 8, day, 9), "k", created, store,
-    )
+
+    def r(i, day, run, q, created, store):
+        return (
+            i, dt.date(2025, 8, day), 1, "t", q, None, 0.5, "e", run, T(2025, 8, day, 9), "k",
+            created, store,
+        )
+
     rows = [
         r(1, 14, "a", "good", T(2025, 9, 1), "primary"),
         r(2, 14, "a", "bad", T(2025, 9, 2), "primary"),

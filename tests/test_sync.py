@@ -10,7 +10,8 @@ from runledger.plans import sync
 from runledger.sources import sinks
 from tests.runs_fixture import GOLDEN, dates_df, run, runs_df
 
-D = lambda day: dt.date(2025, 8, day)
+def D(day):
+    return dt.date(2025, 8, day)
 
 
 def paths(scratch):
