@@ -47,6 +47,11 @@ def is_excluded(name: Column, prefix: str = config.EXCLUDED_PREFIX) -> Column:
     return F.coalesce(name.startswith(prefix), F.lit(False))
 
 
+def exclude_experiments(df, column: str = "experiment_name", prefix: str = config.EXCLUDED_PREFIX):
+    """Rows whose experiment does not start with the excluded prefix; null names stay."""
+    return df.where(~is_excluded(F.col(column), prefix))
+
+
 def is_named(name: Column) -> Column:
     """The run names an experiment: neither null nor empty."""
     return F.coalesce(name != "", F.lit(False))

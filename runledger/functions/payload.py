@@ -65,6 +65,18 @@ def ticket_fields(inputs_map: Column) -> tuple[Column, Column]:
     return ticket_id, ticket_type
 
 
+def verdict_fields(outputs_map: Column) -> tuple[Column, Column, Column]:
+    """(quality, comment, score) from parsed outputs; each is null when its key is absent.
+
+    Quality aliases are rewritten to their canonical label; the score's range is not checked.
+    """
+    return (
+        normalize_quality(outputs_map["quality"]),
+        outputs_map["comment"],
+        as_score(outputs_map["score"]),
+    )
+
+
 def normalize_quality(quality: Column) -> Column:
     """Rewrite alias labels (exact text) to their canonical label; all else passes through."""
     out = quality

@@ -75,3 +75,8 @@ def iso_text(ts: Column) -> Column:
     """ISO-8601 text of a timestamp, without a fraction when the microseconds are zero."""
     full = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     return F.regexp_replace(full, r"\.000000$", "")
+
+
+def run_time_fields(ts: Column) -> tuple[Column, Column]:
+    """(UTC day, ISO text) of a run's start_time."""
+    return F.to_date(ts), iso_text(ts)

@@ -104,6 +104,16 @@ def run_flags(scoped_runs: DataFrame, evaluator: str = config.EVALUATOR) -> Data
     )
 
 
+def experiment_names_by_date(scoped_runs: DataFrame, evaluator: str = config.EVALUATOR) -> DataFrame:
+    """Per date with evaluator runs: the distinct non-empty experiment names on them, sorted
+    by code point and joined with ``", "``, and how many there are."""
+    flags = run_flags(scoped_runs, evaluator).where(F.col("detailed"))
+    return flags.groupBy("date").agg(
+        F.count_distinct("experiment").alias("unique_experiments"),
+        F.array_join(F.array_sort(F.collect_set("experiment")), ", ").alias("experiment_names"),
+    )
+
+
 def run_funnel_by_date(scoped_runs: DataFrame, evaluator: str = config.EVALUATOR) -> DataFrame:
     """Per date with runs: total, the evaluator's, those with outputs, and their experiments.
 

@@ -47,14 +47,14 @@ def extract_evaluations(
         *carry,
     ).where(payload.is_object_with_keys(F.col("_out")))
     ticket_id, ticket_type = payload.ticket_fields(F.col("_in"))
-    out = F.col("_out")
+    quality, comment, score = payload.verdict_fields(F.col("_out"))
     flat = parsed.select(
         F.to_date("start_time").alias("date"),
         ticket_id.alias("ticket_id"),
         ticket_type.alias("ticket_type"),
-        payload.normalize_quality(out["quality"]).alias("quality"),
-        out["comment"].alias("comment"),
-        payload.as_score(out["score"]).alias("score"),
+        quality.alias("quality"),
+        comment.alias("comment"),
+        score.alias("score"),
         payload.experiment_text(F.col("_meta")).alias("experiment_name"),
         F.col("id").alias("run_id"),
         F.col("start_time"),
@@ -62,7 +62,7 @@ def extract_evaluations(
         *carry,
         *[F.col("_in")[k].alias(k) for k in input_fields],
     )
-    return flat.where(~names.is_excluded(F.col("experiment_name"), excluded_prefix))
+    return names.exclude_experiments(flat, "experiment_name", excluded_prefix)
 
 
 def extract_experiment_runs(evaluations: DataFrame) -> DataFrame:
@@ -95,7 +95,14 @@ def latest_experiment_per_family(experiment_runs: DataFrame) -> DataFrame:
         ["date", "family"],
         [F.col("start_time").desc(), F.col("run_id").asc()],
     )
-    counts = experiment_run_counts(experiment_runs)
+    return attach_run_counts(winners, experiment_run_counts(experiment_runs))
+
+
+def attach_run_counts(winners: DataFrame, counts: DataFrame) -> DataFrame:
+    """Give each winner the run count of its experiment name (an equi-join on the name).
+
+    The join strategy is left to adaptive execution: the count table has one row per name.
+    """
     return winners.join(counts, "experiment_name", "inner").select(
         "date", "family", "experiment_type", "experiment_name", "start_time", "run_count"
     )

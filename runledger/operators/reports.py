@@ -34,15 +34,17 @@ def evaluation_summary(evaluations: DataFrame) -> DataFrame:
     )
 
 
+def round_summary_scores(summary: DataFrame) -> DataFrame:
+    """Mean scores to two decimals, halves to even."""
+    return summary.withColumn("avg_score", round_half_even_2(F.col("avg_score")))
+
+
 def display_summary(
     evaluations: DataFrame, excluded_prefix: str = config.EXCLUDED_PREFIX
 ) -> DataFrame:
     """The summary as the views show it: excluded experiments left out, scores to two places."""
-    return (
-        evaluation_summary(evaluations)
-        .where(~names.is_excluded(F.col("experiment_name"), excluded_prefix))
-        .withColumn("avg_score", round_half_even_2(F.col("avg_score")))
-    )
+    summary = names.exclude_experiments(evaluation_summary(evaluations), "experiment_name", excluded_prefix)
+    return round_summary_scores(summary)
 
 
 def filter_ticket_type(df: DataFrame, ticket_type: str = config.ALL_TICKET_TYPES) -> DataFrame:

@@ -111,6 +111,34 @@ def merge_latest_experiments(
     return new.count()
 
 
+def store_evaluations(
+    spark: SparkSession, batch: DataFrame, path: str, mode: str = "upsert"
+) -> int:
+    """Write a sync's evaluations (with ``created_at``) to the date-partitioned store.
+
+    ``upsert`` keeps one row per run (one accepted copy of each new run replaces every stored
+    copy); ``append`` adds every row. Returns the number of rows written.
+    """
+    if mode == "append":
+        rows = batch.select(*schemas.STORED_EVALUATION_COLUMNS)
+        sinks.append_partitioned(rows, path)
+        return rows.count()
+    return sinks.upsert_by_key(
+        spark, batch.dropDuplicates(["run_id"]), path, schemas.evaluations_schema(), "run_id"
+    )
+
+
+def store_experiments(
+    spark: SparkSession, winners: DataFrame, path: str, mode: str = "upsert"
+) -> int:
+    """Write a sync's latest experiments: merged by date and family, or appended."""
+    if mode == "append":
+        w = sinks.materialize(winners.select(*schemas.LATEST_EXPERIMENT_COLUMNS))
+        sinks.append_partitioned(w, path)
+        return w.count()
+    return merge_latest_experiments(spark, winners, path)
+
+
 def sync_scoped_runs(
     spark: SparkSession,
     scoped_runs: DataFrame,
@@ -131,20 +159,9 @@ def sync_scoped_runs(
     )
     if not report.runs_per_date:
         return report
-    winners = batch_winners(batch, now)
-    if mode == "append":
-        sinks.append_partitioned(batch.select(*schemas.STORED_EVALUATION_COLUMNS), paths.evaluations)
-        report.evaluations_written = batch.count()
-        w = sinks.materialize(winners.select(*schemas.LATEST_EXPERIMENT_COLUMNS))
-        sinks.append_partitioned(w, paths.latest_experiments)
-        report.experiments_written = w.count()
-        return report
-    one_per_run = batch.dropDuplicates(["run_id"])
-    report.evaluations_written = sinks.upsert_by_key(
-        spark, one_per_run, paths.evaluations, schemas.evaluations_schema(), "run_id"
-    )
-    report.experiments_written = merge_latest_experiments(
-        spark, winners, paths.latest_experiments
+    report.evaluations_written = store_evaluations(spark, batch, paths.evaluations, mode)
+    report.experiments_written = store_experiments(
+        spark, batch_winners(batch, now), paths.latest_experiments, mode
     )
     return report
 

@@ -129,3 +129,12 @@ def test_sync_then_missing_dates(spark, golden, scratch):
     targets = dates_df(spark, GOLDEN_TARGETS)
     assert sorted(r.date for r in audit.missing_dates(stored, targets).collect()) == [D(17), D(18)]
     assert read_latest_experiments(spark, paths).count() == 3
+
+
+def test_experiment_names_by_date(spark, golden):
+    targets = dates_df(spark, GOLDEN_TARGETS)
+    got = {r.date: (r.unique_experiments, r.experiment_names)
+           for r in audit.experiment_names_by_date(audit_scoped(golden, targets)).collect()}
+    assert got[D(14)] == (5, "homeowner-pay-evaluation-20250814, management-pay-evaluation-2025-08-14-aa, "
+                              "management-pay-evaluation-2025-08-14-bb, pilot-homeowner, zendesk-evaluation-2025-08-14")
+    assert got[D(16)] == (0, "")

@@ -119,3 +119,20 @@ def test_shape_profile_and_quarantine(spark):
     reasons = {r.id: r.reason for r in bad.collect()}
     assert reasons == {"b": "bad_inputs", "c": "bad_inputs", "d": "no_start_time"}
     assert [r.id for r in clean.collect()] == ["a"]
+
+
+def test_iso_text_of_run_time(spark):
+    from pyspark.sql import functions as F
+
+    from runledger.functions.times import run_time_fields
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2025, 8, 14, 9, 0, 0),), (dt.datetime(2025, 8, 14, 23, 59, 59, 500000),)],
+        "t TIMESTAMP_NTZ",
+    )
+    day, text = run_time_fields(F.col("t"))
+    got = [tuple(r) for r in df.select(day, text).collect()]
+    assert got == [
+        (dt.date(2025, 8, 14), "2025-08-14T09:00:00"),
+        (dt.date(2025, 8, 14), "2025-08-14T23:59:59.500000"),
+    ]
