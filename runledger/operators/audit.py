@@ -2,7 +2,7 @@
 
 Dates and stores with no rows give no group in an aggregation, so every per-date and per-store
 report here starts from the targets (or the stores) and left-joins what was found. Target lists
-are one row per calendar day at most, so they are broadcast.
+hold at most one row per calendar day; they are counted and broadcast only under a size limit.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from runledger import config
 from runledger.functions import names, payload
 from runledger.functions.times import date_lit, month_bounds
 from runledger.operators.ranking import top_per_group
-from runledger.sources.runs import distinct_dates
+from runledger.sources.runs import broadcast_if_small, date_list_stats, distinct_dates
 
 
 def _in_month(df: DataFrame, month: str) -> DataFrame:
@@ -33,8 +33,10 @@ def month_daily_counts(stores: DataFrame, month: str = config.AUDIT_MONTH) -> Da
 
 def flag_target_dates(daily_counts: DataFrame, target_dates: DataFrame) -> DataFrame:
     """Each daily count with ``is_target`` (never null)."""
-    targets = distinct_dates(target_dates).withColumn("_t", F.lit(True))
-    return daily_counts.join(F.broadcast(targets), "date", "left").select(
+    targets = distinct_dates(target_dates)
+    n, _, _ = date_list_stats(targets)
+    flagged = broadcast_if_small(targets.withColumn("_t", F.lit(True)), n)
+    return daily_counts.join(flagged, "date", "left").select(
         "store", "date", "row_count", F.coalesce(F.col("_t"), F.lit(False)).alias("is_target")
     )
 
@@ -59,12 +61,12 @@ def store_coverage(
     """Per store: dates of the month with data, and targets found and missing (any month)."""
     store_dates = stores.select("store", "date").distinct()
     targets = distinct_dates(target_dates)
-    n_targets = targets.count()
+    n_targets, _, _ = date_list_stats(targets)
     first, last = month_bounds(month)
     in_month = F.col("date").between(date_lit(first), date_lit(last))
     per_store = store_dates.groupBy("store").agg(F.count_if(in_month).alias("dates_with_data"))
     found = (
-        store_dates.join(F.broadcast(targets), "date", "left_semi")
+        store_dates.join(broadcast_if_small(targets, n_targets), "date", "left_semi")
         .groupBy("store")
         .agg(F.count(F.lit(1)).alias("targets_found"))
     )

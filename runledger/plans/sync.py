@@ -23,7 +23,7 @@ from runledger.functions.times import ntz_lit, to_day
 from runledger.operators import ingest, reports
 from runledger.operators.ranking import first_per_group
 from runledger.sources import sinks
-from runledger.sources.runs import scan_runs, scan_runs_for_dates
+from runledger.sources.runs import broadcast_if_small, scan_runs, scan_runs_for_dates
 
 
 @dataclass(frozen=True)
@@ -286,7 +286,7 @@ def backfill_missing_dates(
     loaded = spark.createDataFrame(
         [(d, int(n)) for d, n in report.runs_per_date.items()], "date DATE, rows_loaded BIGINT"
     )
-    return plan.join(F.broadcast(loaded), "date", "left").select(
+    return plan.join(broadcast_if_small(loaded, len(report.runs_per_date)), "date", "left").select(
         "date",
         "was_missing",
         "status",
