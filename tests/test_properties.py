@@ -31,3 +31,21 @@ def test_date_filter_prunes_stored_partitions(spark, data_root, scratch):
     plan = daily._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
     assert "2025-04-01" in plan.split("PartitionFilters")[1][:300] or "20179" in plan.split("PartitionFilters")[1][:300]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["extract_evaluations", "hourly_run_volume", "ticket_verdict_history", "scan_runs",
+     "latest_experiment_per_family", "cap_runs", "list_experiments"],
+)
+def test_session_time_zone_changes_nothing(spark, data_root, name):
+    from runledger import jobs
+
+    d = f"{data_root}/odd"
+    utc = testing.normalize(getattr(jobs, name)(spark, d).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = testing.normalize(getattr(jobs, name)(spark, d).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
