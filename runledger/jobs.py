@@ -362,3 +362,8 @@ def channel_quality_breakdown(spark, data_dir) -> DataFrame:
 def near_miss_labels(spark, data_dir) -> DataFrame:
     """Labels that differ only by case or surrounding blanks."""
     return analytics.near_miss_labels(_t(spark, data_dir).runs(), _log_evaluations(spark, data_dir))
+
+
+def experiment_score_trend(spark, data_dir) -> DataFrame:
+    """Day-over-day mean score of each family's winning experiment."""
+    return analytics.experiment_score_trend(_log_evaluations(spark, data_dir))

@@ -58,8 +58,10 @@ def experiment_verdicts(evaluations: DataFrame) -> DataFrame:
 def experiment_agreement(evaluations: DataFrame) -> DataFrame:
     """Per pair of experiments judging common tickets: shared tickets and equal verdicts.
 
-    Verdicts are first reduced to one per experiment and ticket, so the self join on ticket
-    pairs experiments, not rows; adaptive execution splits a skewed ticket's join partition.
+    Verdicts are first reduced to one per experiment and ticket (a hash aggregate), so the self
+    join on ticket pairs experiments, not rows: a ticket contributes at most E*(E-1)/2 pairs for
+    E distinct experiments, however many times it was evaluated. Adaptive execution splits a
+    skewed ticket's join partition across tasks.
     """
     v = experiment_verdicts(evaluations)
     a = v.select("ticket_id", F.col("experiment_name").alias("experiment_a"), F.col("verdict").alias("va"))
@@ -208,3 +210,32 @@ def near_miss_labels(runs: DataFrame, evaluations: DataFrame) -> DataFrame:
     return counts.join(spread, ["column_name", "folded"], "left_semi").select(
         "column_name", "folded", "raw_value", "row_count"
     )
+
+
+def experiment_score_trend(evaluations: DataFrame) -> DataFrame:
+    """Per family and date: the winning experiment's mean score against the previous day's.
+
+    The winner is the latest experiment of the family that day (as tracked for the listings);
+    its mean score is over that day's evaluations of the same experiment. The comparison is with
+    the family's previous date that has a winner. The window spans one row per family and date.
+    """
+    from pyspark.sql import Window
+
+    from runledger.operators.ingest import extract_experiment_runs, latest_experiment_per_family
+
+    winners = latest_experiment_per_family(extract_experiment_runs(evaluations)).select(
+        "date", "family", "experiment_name"
+    )
+    day_scores = evaluations.groupBy("date", "experiment_name").agg(
+        F.avg("score").alias("avg_score")
+    )
+    scored = winners.join(day_scores, ["date", "experiment_name"], "left")
+    w = Window.partitionBy("family").orderBy("date")
+    return scored.select(
+        "family",
+        "date",
+        "experiment_name",
+        "avg_score",
+        F.lag("experiment_name").over(w).alias("prev_experiment_name"),
+        F.lag("avg_score").over(w).alias("prev_avg_score"),
+    ).withColumn("score_change", F.col("avg_score") - F.col("prev_avg_score"))
