@@ -3,6 +3,7 @@
     python -m runledger report daily_breakdown --data DIR [--show 20]
     python -m runledger sync --runs RUNS_PATH --store STORE_DIR --start 2025-06-01 --end 2025-06-29
     python -m runledger refresh --runs RUNS_PATH --store STORE_DIR --today 2025-06-29
+    python -m runledger stream-ingest --landing DIR --store STORE_DIR/evaluations --checkpoint DIR
 
 A failed sync or refresh exits with a non-zero status.
 """
@@ -58,8 +59,23 @@ def main(argv: list[str] | None = None) -> int:
             s.add_argument("--start", required=True)
             s.add_argument("--end", required=True)
             s.add_argument("--mode", choices=("upsert", "append"), default="upsert")
+    si = sub.add_parser("stream-ingest", help="ingest run files as they land, each run once")
+    si.add_argument("--landing", required=True, help="folder where run files (Parquet) land")
+    si.add_argument("--store", required=True, help="evaluations table (date-partitioned)")
+    si.add_argument("--checkpoint", required=True, help="stream checkpoint folder")
+    si.add_argument("--project", default=config.PROJECT)
+    si.add_argument("--continuous", action="store_true", help="keep running instead of one pass")
     args = p.parse_args(argv)
     spark = _session()
+    if args.cmd == "stream-ingest":
+        from runledger.streaming.jobs import start_stream_ingest
+
+        query = start_stream_ingest(
+            spark, args.landing, args.store, args.checkpoint, args.project,
+            available_now=not args.continuous,
+        )
+        query.awaitTermination()
+        return 0 if query.exception() is None else 1
     if args.cmd == "report":
         from runledger import jobs
 
