@@ -241,13 +241,18 @@ def name_matches_date(scoped_runs: DataFrame, evaluator: str = config.EVALUATOR)
 
 
 def reconcile_store_with_runs(log_evaluations: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per date: runs the log says should be stored against runs the store holds."""
-    a = log_evaluations.select("date", "run_id").distinct().withColumn("_a", F.lit(True))
-    s = stored.select("date", "run_id").distinct().withColumn("_s", F.lit(True))
-    both = a.join(s, ["date", "run_id"], "full_outer")
-    in_a = F.coalesce(F.col("_a"), F.lit(False))
-    in_s = F.coalesce(F.col("_s"), F.lit(False))
-    return both.groupBy("date").agg(
+    """Per date: runs the log says should be stored against runs the store holds.
+
+    Both sides are tagged and unioned, reduced to one row per (date, run) with two flags, and
+    counted per date: two aggregations with map-side combining, no join.
+    """
+    a = log_evaluations.select("date", "run_id", F.lit(True).alias("_a"), F.lit(False).alias("_s"))
+    s = stored.select("date", "run_id", F.lit(False).alias("_a"), F.lit(True).alias("_s"))
+    pairs = a.unionByName(s).groupBy("date", "run_id").agg(
+        F.bool_or("_a").alias("in_a"), F.bool_or("_s").alias("in_s")
+    )
+    in_a, in_s = F.col("in_a"), F.col("in_s")
+    return pairs.groupBy("date").agg(
         F.count_if(in_a).alias("log_runs"),
         F.count_if(in_s).alias("stored_runs"),
         F.count_if(in_a & ~in_s).alias("missing_from_store"),

@@ -6,7 +6,7 @@ experiment and day. Runs that name an experiment also feed the latest-experiment
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger import config
@@ -88,14 +88,49 @@ def latest_experiment_per_family(experiment_runs: DataFrame) -> DataFrame:
 
     Ties on start_time go to the lowest run_id. Runs whose name has no family are dropped, so
     there are at most three rows per date; date plus type is not a key.
+
+    One scan and one aggregation: grouping sets compute both the distinct runs per name and the
+    winner per (date, family) (the minimum of a newest-first sort key, combined map-side).
+    A window over the name, spanning one count row and that name's winning days, then gives
+    each winner its count without a join. The run count only matters for winners, which always
+    have a family, so rows without one are dropped first.
     """
-    fam = experiment_runs.withColumn("family", names.experiment_family(F.col("experiment_name")))
-    winners = first_per_group(
-        fam.where(F.col("family").isNotNull()),
-        ["date", "family"],
-        [F.col("start_time").desc(), F.col("run_id").asc()],
+    from runledger.functions.times import epoch_micros
+
+    fam = experiment_runs.withColumn(
+        "family", names.experiment_family(F.col("experiment_name"))
+    ).where(F.col("family").isNotNull())
+    newest_first = F.struct(
+        (-epoch_micros(F.col("start_time"))).alias("_t"),
+        F.col("run_id"),
+        F.col("experiment_name"),
+        F.col("start_time"),
+    )
+    both = fam.groupingSets(
+        [["experiment_name"], ["date", "family"]], "experiment_name", "date", "family"
+    ).agg(
+        F.count_distinct("run_id").alias("run_count"),
+        F.min(newest_first).alias("_best"),
+        F.grouping_id().alias("_set"),
+    )
+    # _set 3: grouped by experiment_name only; _set 4: grouped by date and family.
+    name = F.when(F.col("_set") == 3, F.col("experiment_name")).otherwise(
+        F.col("_best.experiment_name")
+    )
+    by_name = Window.partitionBy("_name")
+    attached = (
+        both.withColumn("_name", name)
+        .withColumn("_count", F.max(F.when(F.col("_set") == 3, F.col("run_count"))).over(by_name))
+        .where(F.col("_set") == 4)
+    )
+    return attached.select(
+        "date",
+        "family",
+        names.experiment_type(F.col("_name")).alias("experiment_type"),
+        F.col("_name").alias("experiment_name"),
+        F.col("_best.start_time").alias("start_time"),
+        F.col("_count").alias("run_count"),
     )
-    return attach_run_counts(winners, experiment_run_counts(experiment_runs))
 
 
 def attach_run_counts(winners: DataFrame, counts: DataFrame) -> DataFrame:
