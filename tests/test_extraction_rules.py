@@ -3,7 +3,6 @@
 The payloads are generated for the test; some are deliberately broken JSON.
 """
 
-import datetime as dt
 import json
 
 from hypothesis import HealthCheck, given, settings
