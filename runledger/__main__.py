@@ -4,6 +4,7 @@
     python -m runledger sync --runs RUNS_PATH --store STORE_DIR --start 2025-06-01 --end 2025-06-29
     python -m runledger refresh --runs RUNS_PATH --store STORE_DIR --today 2025-06-29
     python -m runledger stream-ingest --landing DIR --store STORE_DIR/evaluations --checkpoint DIR
+    python -m runledger audit --data DIR --findings FINDINGS_DIR [--month 2025-04]
 
 A failed sync or refresh exits with a non-zero status.
 """
@@ -59,6 +60,10 @@ def main(argv: list[str] | None = None) -> int:
             s.add_argument("--start", required=True)
             s.add_argument("--end", required=True)
             s.add_argument("--mode", choices=("upsert", "append"), default="upsert")
+    au = sub.add_parser("audit", help="gap audit of the target dates; saves findings")
+    au.add_argument("--data", required=True, help="folder of tables (runs, evaluations, ...)")
+    au.add_argument("--findings", required=True, help="findings table (date-partitioned)")
+    au.add_argument("--month", default=config.AUDIT_MONTH)
     si = sub.add_parser("stream-ingest", help="ingest run files as they land, each run once")
     si.add_argument("--landing", required=True, help="folder where run files (Parquet) land")
     si.add_argument("--store", required=True, help="evaluations table (date-partitioned)")
@@ -67,6 +72,23 @@ def main(argv: list[str] | None = None) -> int:
     si.add_argument("--continuous", action="store_true", help="keep running instead of one pass")
     args = p.parse_args(argv)
     spark = _session()
+    if args.cmd == "audit":
+        from runledger.plans.audit import gap_audit
+        from runledger.sources.tables import TableSet
+
+        t = TableSet(spark, args.data)
+        result = gap_audit(
+            spark, t.runs(), t.evaluations(), t.ticket_evaluations(), t.target_dates(),
+            args.findings, args.month, analysis_time=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+        )
+        print(f"findings written: {result.findings_written}")
+        for title, df in (("per date", result.per_date.orderBy("date")),
+                          ("store coverage", result.coverage.orderBy("store")),
+                          ("recommendation", result.recommendation),
+                          ("sample runs", result.samples.orderBy("date", "position"))):
+            print(title)
+            df.show(1000, truncate=False)
+        return 0
     if args.cmd == "stream-ingest":
         from runledger.streaming.jobs import start_stream_ingest
 
@@ -84,10 +106,10 @@ def main(argv: list[str] | None = None) -> int:
     from runledger.plans import sync
     from runledger.sources.tables import read_runs
 
-    runs = read_runs(spark, args.runs, "json" if args.json else "parquet")
     paths = sync.StorePaths(f"{args.store}/evaluations", f"{args.store}/latest_experiments")
     now = args.now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
     try:
+        runs = read_runs(spark, args.runs, "json" if args.json else "parquet")
         if args.cmd == "sync":
             rep = sync.sync_runs(spark, runs, paths, args.start, args.end, now, args.mode, args.project)
             print(f"evaluations written: {rep.evaluations_written}; experiments written: "
