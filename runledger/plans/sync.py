@@ -146,18 +146,23 @@ def sync_scoped_runs(
     now=config.NOW,
     mode: str = "upsert",
     project: str = config.PROJECT,
+    count_per_date: bool = False,
 ) -> SyncReport:
-    """Sync runs already limited to the dates being loaded."""
+    """Sync runs already limited to the dates being loaded.
+
+    With ``count_per_date`` the report also holds the distinct runs written per date (one
+    value per calendar day).
+    """
     if mode not in ("upsert", "append"):
         raise ValueError(f"unknown sync mode {mode!r}")
     batch = sinks.materialize(new_evaluations(scoped_runs, now, project))
-    report = SyncReport(
-        runs_per_date={
+    report = SyncReport()
+    if count_per_date:
+        report.runs_per_date = {
             r["date"]: r["n"]
             for r in batch.groupBy("date").agg(F.count_distinct("run_id").alias("n")).collect()
         }
-    )
-    if not report.runs_per_date:
+    if batch.isEmpty():
         return report
     report.evaluations_written = store_evaluations(spark, batch, paths.evaluations, mode)
     report.experiments_written = store_experiments(
@@ -281,7 +286,8 @@ def backfill_missing_dates(
     report = SyncReport()
     if to_load.count() > 0:
         report = sync_scoped_runs(
-            spark, scan_runs_for_dates(runs, to_load, project), paths, now, "upsert", project
+            spark, scan_runs_for_dates(runs, to_load, project), paths, now, "upsert", project,
+            count_per_date=True,
         )
     loaded = spark.createDataFrame(
         [(d, int(n)) for d, n in report.runs_per_date.items()], "date DATE, rows_loaded BIGINT"
