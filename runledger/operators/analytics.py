@@ -217,25 +217,47 @@ def experiment_score_trend(evaluations: DataFrame) -> DataFrame:
 
     The winner is the latest experiment of the family that day (as tracked for the listings);
     its mean score is over that day's evaluations of the same experiment. The comparison is with
-    the family's previous date that has a winner. The window spans one row per family and date.
+    the family's previous date that has a winner.
+
+    One scan: grouping sets give both the per-(date, family) winner and the per-(date, name) mean
+    score; a window over (date, name) attaches the score to the winner, and a window over the
+    family (one row per date) gives the previous day.
     """
     from pyspark.sql import Window
 
-    from runledger.operators.ingest import extract_experiment_runs, latest_experiment_per_family
-
-    winners = latest_experiment_per_family(extract_experiment_runs(evaluations)).select(
-        "date", "family", "experiment_name"
+    fam = evaluations.withColumn(
+        "family", names.experiment_family(F.col("experiment_name"))
+    ).where(F.col("family").isNotNull())
+    newest_first = F.struct(
+        (-epoch_micros(F.col("start_time"))).alias("_t"), F.col("run_id"), F.col("experiment_name")
+    )
+    both = fam.groupingSets(
+        [["date", "family"], ["date", "experiment_name"]], "date", "family", "experiment_name"
+    ).agg(
+        F.min(newest_first).alias("_best"),
+        F.avg("score").alias("_avg"),
+        F.grouping_id().alias("_set"),
     )
-    day_scores = evaluations.groupBy("date", "experiment_name").agg(
-        F.avg("score").alias("avg_score")
+    # _set 1: grouped by date and family; _set 2: grouped by date and experiment_name.
+    name = F.when(F.col("_set") == 2, F.col("experiment_name")).otherwise(
+        F.col("_best.experiment_name")
+    )
+    scored = (
+        both.withColumn("_name", name)
+        .withColumn(
+            "_score",
+            F.max(F.when(F.col("_set") == 2, F.col("_avg"))).over(
+                Window.partitionBy("date", "_name")
+            ),
+        )
+        .where(F.col("_set") == 1)
     )
-    scored = winners.join(day_scores, ["date", "experiment_name"], "left")
     w = Window.partitionBy("family").orderBy("date")
     return scored.select(
         "family",
         "date",
-        "experiment_name",
-        "avg_score",
-        F.lag("experiment_name").over(w).alias("prev_experiment_name"),
-        F.lag("avg_score").over(w).alias("prev_avg_score"),
+        F.col("_name").alias("experiment_name"),
+        F.col("_score").alias("avg_score"),
+        F.lag("_name").over(w).alias("prev_experiment_name"),
+        F.lag("_score").over(w).alias("prev_avg_score"),
     ).withColumn("score_change", F.col("avg_score") - F.col("prev_avg_score"))
