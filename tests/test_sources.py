@@ -26,3 +26,18 @@ def test_newest_runs_matches_sorting(spark):
     got = [r.id for r in newest_runs(df, 4).collect()]
     rows = sorted((r for r in GOLDEN + extra if r[3] is not None), key=lambda r: (-r[3].timestamp(), r[0]))
     assert got == [r[0] for r in rows[:4]]
+
+
+def test_replayed_batch_state_overwrites(spark, scratch):
+    from runledger.sources import sinks
+
+    path = f"{scratch}/state"
+    d1, d2 = dt.date(2025, 8, 14), dt.date(2025, 8, 15)
+    part = spark.createDataFrame([(d1, "a"), (d1, "b"), (d2, "c")], "date DATE, v STRING")
+    sinks.write_batch_part(part, path, "date", 0)
+    sinks.write_batch_part(part, path, "date", 0)  # the same batch replayed
+    sinks.write_batch_part(part.where("v = 'c'"), path, "date", 1)
+    got = sinks.read_partitions(spark, path, "date", [d1, d2])
+    assert got.count() == 4
+    assert got.where("batch_id = 0").count() == 3
+    assert sinks.read_partitions(spark, path, "date", [dt.date(2025, 8, 16)]) is None
