@@ -28,4 +28,4 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_path(df.sparkSession, name).rpartition("/")[0])
-    return df.checkpoint(eager=True)
+    return df.checkpoint(eager=True).toDF(*df.columns)  # new columns, which can be joined with the old
