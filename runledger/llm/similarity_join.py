@@ -5,8 +5,8 @@ when they are at most ``1 - threshold`` apart. The space is cut twice by pivots.
 
 First, each shingle is a pivot, as a set of its own. A document is as near to one of its shingles as
 to any other, and ties go to the rarer one, then to the smaller hash. Two linked documents differ in
-few shingles, so replicating each document to its first few pivots brings them together in a region.
-Most regions hold two or three documents, whose pairs are compared at once.
+few shingles, so replicating each document to its first few pivots brings them together in several
+regions. Most regions hold two or three documents; those that meet often enough are compared at once.
 
 Regions of common shingles hold groups of near copies. There the least document is the next pivot, and
 the others are laid out by their distance from it. By the triangle inequality, linked documents have
@@ -37,6 +37,8 @@ from runledger.llm.storage import saved
 COMMON = 16
 #: Regions of up to this many documents are compared pair by pair.
 SMALL_REGION = 64
+#: Linked documents share at least this many of their first shingles, or all of a smaller overlap.
+SHARED = 3
 #: Documents of a block.
 BLOCK = 1000
 #: Common shingles and needed sets are told apart by one bit for each value of this many hash bits. More
@@ -86,8 +88,8 @@ class Threshold:
         return 1 - self.numerator / self.denominator
 
     def prefix(self, n: int) -> int:
-        """A document of n shingles shares one of its first ``prefix(n)`` with every linked one."""
-        return n + (-self.numerator * n) // self.denominator + 1
+        """How many first shingles a document of n needs to share SHARED of them with every linked one."""
+        return min(n, n + (-self.numerator * n) // self.denominator + SHARED)
 
     def links(self, both: np.ndarray, either: np.ndarray) -> np.ndarray:
         return self.denominator * both >= self.numerator * either
@@ -195,11 +197,14 @@ class SimilarityJoin:
         low, high = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
         # At their first common shingle, what is left of both sets must hold the needed overlap.
         left = F.least(a["size"] - a["place"], b["size"] - b["place"])
-        near = (low * t.denominator >= high * t.numerator) & (left * (t.numerator + t.denominator) >= (low + high) * t.numerator)
+        overlap = F.ceil((low + high) * t.numerator / (t.numerator + t.denominator) - 1e-9)
         pairs = (
             small.join(small.withColumnRenamed("a", "b"), "shingle")
-            .where((a["class"] < b["class"]) & near)
-            .select(a["class"].alias("a"), b["class"].alias("b"), F.lit(False).alias("pivot"))
+            .where((a["class"] < b["class"]) & (low * t.denominator >= high * t.numerator))
+            .groupBy(a["class"].alias("a"), b["class"].alias("b"))
+            .agg(F.count("*").alias("shared"), F.max(left >= overlap).alias("near"), F.max(F.least(F.lit(SHARED), overlap)).alias("least"))
+            .where(F.col("near") & (F.col("shared") >= F.col("least")))
+            .select("a", "b", F.lit(False).alias("pivot"))
         )
         around = members.where((F.col("n") > SMALL_REGION) & (F.col("class") != F.col("pivot")))
         pairs = pairs.unionByName(around.select(F.col("pivot").alias("a"), F.col("class").alias("b"), F.lit(True).alias("pivot")))
