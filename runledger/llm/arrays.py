@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,17 +22,17 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
-_powers = np.ones(1, dtype=np.uint64)
 
 
-def _power_table(n: int) -> np.ndarray:
-    global _powers
-    if len(_powers) < n:
-        size = 1 << (n - 1).bit_length()
-        table = np.full(size, _BASE, dtype=np.uint64)
+@functools.lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of _BASE and their inverses modulo 2 ** 64."""
+    tables = []
+    for base in (int(_BASE), pow(int(_BASE), -1, 1 << 64)):
+        table = np.full(size, base, np.uint64)
         table[0] = 1
-        _powers = np.multiply.accumulate(table)
-    return _powers
+        tables.append(np.multiply.accumulate(table))
+    return tuple(tables)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,14 +56,17 @@ def hash_segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     while first < len(starts):
         base = int(starts[first])
         last = max(int(np.searchsorted(ends, base + PIECE, "right")), first + 1)
-        begin, lengths = starts[first:last] - base, ends[first:last] - starts[first:last]
-        span = np.diff(np.append(begin, ends[last - 1] - base))
-        place = np.arange(int(ends[last - 1]) - base, dtype=np.int32) - np.repeat(begin.astype(np.int32), span)
-        values = _CODES[data[base : ends[last - 1]]]
-        values *= _power_table(int(span.max()) + 1)[place]
-        if (span != lengths).any():
-            values[place >= np.repeat(lengths, span)] = 0
-        out[first:last] = mix(np.add.reduceat(values, begin) + lengths.astype(np.uint64))
+        begin, lengths, size = starts[first:last] - base, ends[first:last] - starts[first:last], int(ends[last - 1]) - base
+        power, inverse = _powers(max(PIECE, 1 << (size - 1).bit_length()))
+        # Each byte counts by its place in the piece, which the inverse of the first one's power takes back.
+        values = _CODES[data[base : base + size]]
+        values *= power[:size]
+        if (begin[1:] != ends[first : last - 1] - base).any():
+            edge = np.zeros(size + 1, np.int8)
+            edge[begin] += 1
+            edge[begin + lengths] -= 1
+            values *= np.cumsum(edge[:-1], dtype=np.int8).view(np.uint8)
+        out[first:last] = mix(np.add.reduceat(values, begin) * inverse[begin] + lengths.astype(np.uint64))
         first = last
     return out
 

@@ -50,6 +50,8 @@ class RangeCoder:
         self.frequency = frequencies.astype(np.uint64)
         self.start = (np.cumsum(frequencies) - frequencies).astype(np.uint64)
         self.symbol = np.repeat(np.arange(len(frequencies), dtype=np.int32), frequencies)
+        self.limit = self.frequency << np.uint64(63 - PRECISION)
+        self.step = np.uint64(1 << PRECISION) - self.frequency
         self.filler = int(np.argmax(frequencies)) if len(frequencies) else 0
 
     def encode(self, blocks: list[np.ndarray]) -> list[Block]:
@@ -68,13 +70,12 @@ class RangeCoder:
         for t in range(most - 1, -1, -1):
             n = int(np.searchsorted(-steps, -t))
             x, s = states[:n], ids[t, :n]
-            f = self.frequency[s]
-            full = x >= f << np.uint64(63 - PRECISION)
+            full = x >= self.limit[s]
             words[t, :n] = x
             written[t, :n] = full
             x = np.where(full, x >> _WORD, x)
-            whole = x // f
-            states[:n] = (whole << _P) + (x - whole * f) + self.start[s]
+            # The quotient moves up by PRECISION bits and the remainder into the id's slots.
+            states[:n] = x // self.frequency[s] * self.step[s] + x + self.start[s]
             if t % CHECKPOINT_STEPS == 0:
                 kept[t // CHECKPOINT_STEPS, :n] = states[:n]
         out: list[Block] = [None] * len(blocks)

@@ -12,6 +12,7 @@ import base64
 import functools
 import json
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,6 @@ from runledger.llm.arrays import HashIndex, hash_segments, spans, text_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts are encoded in runs of about this many bytes, which bounds a worker's memory.
 RUN_BYTES = 4 << 20
-#: Pieces longer than this are encoded each time instead of being kept.
-LONGEST_KEPT = 64
-
 _SPACE, _BREAK = 0x20, 0x0A
 _LETTER = np.zeros(256, bool)
 _LETTER[ord("a") : ord("z") + 1] = _LETTER[ord("A") : ord("Z") + 1] = True
@@ -39,8 +37,6 @@ _SOLID[0xC3:0xE0] = True
 _SOLID[0xE4:0xEA] = True
 _ASCII_SOLID = np.zeros(256, bool)
 _ASCII_SOLID[0x21:0x7F] = True
-_MAYBE_SPACE = ~_SOLID
-_MAYBE_SPACE[0x80:0xC0] = False  # later bytes of a character
 
 
 def byte_characters() -> list[str]:
@@ -53,6 +49,17 @@ def byte_characters() -> list[str]:
     return [chr(b if b in own else next(others)) for b in range(256)]
 
 
+_SHOWN = dict(enumerate(byte_characters()))
+
+
+def _letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to a letter of ASCII or Latin-1; other letters count as not."""
+    out = _LETTER[data]
+    first = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7))
+    out[first] = out[first + 1] = True
+    return out
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A vocabulary file's text; the path may be local to the submitting machine or a Spark path."""
     if os.path.exists(path):
@@ -130,9 +137,8 @@ def decode_text(ids: np.ndarray, definition: str) -> str:
 class PieceEncoder:
     """Encodes text columns, keeping the ids of the pieces seen so far."""
 
-    def __init__(self, definition: str, bits: int = 21):
+    def __init__(self, definition: str, bits: int = 22):
         self.tokenizer = load_tokenizer(definition)
-        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.index = HashIndex(bits)
         self.clear()
 
@@ -193,29 +199,21 @@ class PieceEncoder:
         return found, keys
 
     def _learn(self, data, keys, starts, ends) -> None:
-        """Encode new pieces: plain ones together, one to a line, the others by themselves."""
-        blanks = np.append(0, np.cumsum(_MAYBE_SPACE[data]))
-        odd = blanks[ends] > blanks[np.minimum(starts + (data[starts] == _SPACE), ends)]
+        """Encode new pieces: single words by the model itself, the others by the whole tokenizer."""
+        other = np.append(0, np.cumsum(~_letters(data)))
+        begin = starts + (data[starts] == _SPACE)
+        word = (other[ends] == other[begin]) & (ends > begin)
         raw = data.tobytes()
-        piece = lambda i: raw[starts[i] : ends[i]].decode("utf-8", "replace")
-        order = np.concatenate([np.flatnonzero(~odd), np.flatnonzero(odd)])
-        parts, counts = [], []
-        plain = np.flatnonzero(~odd)
-        mark = self.line_break[0] if len(self.line_break) == 1 else None
-        if mark is None:
-            plain, order = plain[:0], np.arange(len(keys))
-        for i in range(0, len(plain), 2000):
-            some = [piece(j) for j in plain[i : i + 2000]]
-            ids = np.array(self.tokenizer.encode("\n".join(some), add_special_tokens=False).ids, np.int32)
-            breaks = np.flatnonzero(ids == mark)
-            counts.append(np.diff(np.concatenate([[-1], breaks, [len(ids)]])) - 1)
-            parts.append(ids[ids != mark])
-        rest = order[len(plain) :]
+        pieces = [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+        tokenize = self.tokenizer.model.tokenize
+        words, rest = np.flatnonzero(word), np.flatnonzero(~word)
+        found = [[t.id for t in tokenize(pieces[i].decode("latin-1").translate(_SHOWN))] for i in words]
         for i in range(0, len(rest), 2000):
-            some = self.tokenizer.encode_batch([piece(j) for j in rest[i : i + 2000]], add_special_tokens=False)
-            counts.append(np.array([len(e.ids) for e in some], np.int64))
-            parts.append(np.array([t for e in some for t in e.ids], np.int32))
-        ids, counts = np.concatenate(parts), np.concatenate(counts)
+            some = [pieces[j].decode("utf-8", "replace") for j in rest[i : i + 2000]]
+            found += [e.ids for e in self.tokenizer.encode_batch(some, add_special_tokens=False)]
+        order = np.concatenate([words, rest])
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum()))
         while self.used + len(ids) > len(self.pool):
             self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
         self.pool[self.used : self.used + len(ids)] = ids
