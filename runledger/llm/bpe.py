@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from runledger.llm.arrays import text_bytes
+from runledger.llm.storage import bounded_batches
 from runledger.llm.tokens import decode, piece_encoder, token_bytes
 
 
@@ -48,6 +49,7 @@ def encode_documents(
     ids. Repeated rows and null document ids stay as they are; other columns are left out. With
     ``offsets``, a column of that name holds the character at which each id starts.
     """
+    bounded_batches(docs.sparkSession)
     rows = docs.select(id_col, F.col(text_col).alias("__text"))
     fields = [rows.schema[0], T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())]
     schema = T.StructType(fields + [T.StructField("offsets", T.BinaryType())] * offsets)
@@ -73,6 +75,7 @@ def decode_documents(encoded: DataFrame, definition: str, id_col: str = "doc_id"
     Bytes are put together before anything reads them as text, so characters that are split over
     several ids come out whole.
     """
+    bounded_batches(encoded.sparkSession)
     schema = T.StructType(encoded.schema.fields + [T.StructField("decoded", T.BinaryType())])
     arrow = to_arrow_schema(schema)
     at = encoded.columns.index(ids_col)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from runledger.llm.storage import bounded_batches
 from runledger.llm.tokens import piece_encoder
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
@@ -116,6 +117,7 @@ def format_chats(
     without history to itself. A system turn is repeated if it comes first. Rows stream through a
     task in that order, so a conversation of any length needs the memory of one window.
     """
+    bounded_batches(turns.sparkSession)
     rows = turns.select(
         F.col(id_col).alias("conv"),
         F.col(turn_col).alias("turn"),

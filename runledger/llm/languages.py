@@ -20,6 +20,7 @@ from pyspark.sql import Window as W
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from runledger.llm.arrays import text_bytes
+from runledger.llm.storage import bounded_batches
 
 DIMENSIONS = 4096
 UNKNOWN = "und"
@@ -123,6 +124,7 @@ def train(
 
     Rows without label or text are left out. None if no row is left.
     """
+    bounded_batches(labelled.sparkSession)
     rows = labelled.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(text_col).alias("text")).where(
         F.col("label").isNotNull() & (F.length("text") > 0)
     )
@@ -164,6 +166,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
     text is ``und``, but one with letters isn't rejected. A text too far from all centroids is rejected but keeps the nearest language.
     Whole texts are read; repeated rows get equal results.
     """
+    bounded_batches(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("doc"), F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)).alias("text"))
     schema = T.StructType(
         [

@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runledger.llm.storage import bounded_batches
+
 #: Consecutive lines that make up a window.
 WINDOW = 3
 
@@ -64,6 +66,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     no sentence is lost. Texts of fewer lines, empty and null texts stay as they are. Rows that are
     equal in id and text count as one document and keep equal texts.
     """
+    bounded_batches(docs.sparkSession)
     rows = docs.select(
         F.struct("*").alias("doc"), F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("hash")).alias("key"), F.col(text_col).alias("text")
     )

@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from runledger.llm.arrays import mix
 from runledger.llm.components import connected_components
 from runledger.llm.shingles import shingle_sets
-from runledger.llm.storage import saved
+from runledger.llm.storage import bounded_batches, saved
 
 #: Documents that share a shingle in the part of the sets looked at, from which it counts as common.
 COMMON = 16
@@ -319,6 +319,7 @@ def similar_groups(
     Rows without an id keep a null one, and a component whose documents all lack an id has a null
     component. Shingles are compared by 64-bit hashes.
     """
+    bounded_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = T.StructType([rows.schema["id"], T.StructField("n_shingles", T.LongType()), T.StructField("class", T.LongType())])
     arrow = to_arrow_schema(schema)

@@ -19,6 +19,13 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def bounded_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Let Python workers get few rows at a time from now on: whole texts are long, and memory is shared."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Keep a table's rows in the shared folder, so later steps and lost executors don't make them anew.
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runledger.llm.range_coding import Block, RangeCoder, scaled_frequencies
+from runledger.llm.storage import bounded_batches
 from runledger.llm.tokens import piece_encoder
 
 #: A block ends with the document that brings it to this many ids.
@@ -116,6 +117,7 @@ def write_token_file(
     text. An empty table yields a readable file without blocks. Other columns are ignored.
     """
     spark = docs.sparkSession
+    bounded_batches(spark)
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     counts = (
         rows.select("text")
@@ -191,6 +193,7 @@ def _read_blocks(frequencies: np.ndarray, schema: pa.Schema):
 def read_token_file(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
     """One row per document: its id, ``start`` (ids of all documents before it), ``n_tokens`` and
     ``ids`` (little-endian unsigned 32-bit). Raises an error on a block that fails its checksum."""
+    bounded_batches(spark)
     frequencies = np.array(spark.read.parquet(f"{path}/frequencies").first()[0], np.int64)
     blocks = spark.read.parquet(f"{path}/blocks")
     doc_type = blocks.schema["docs"].dataType.elementType
