@@ -2,9 +2,9 @@
 
     python -m runledger report daily_breakdown --data DIR [--show 20]
     python -m runledger sync --runs RUNS_PATH --store STORE_DIR --start 2025-06-01 --end 2025-06-29
-    python -m runledger refresh --runs RUNS_PATH --store STORE_DIR --today 2025-06-29
+    python -m runledger refresh --runs RUNS_PATH --store STORE_DIR
     python -m runledger stream-ingest --landing DIR --store STORE_DIR/evaluations --checkpoint DIR
-    python -m runledger audit --data DIR --findings FINDINGS_DIR [--month 2025-04]
+    python -m runledger audit --data DIR --findings FINDINGS_DIR [--month YYYY-MM]
 
 A failed sync or refresh exits with a non-zero status.
 """
@@ -48,6 +48,9 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("name", choices=_report_names())
     r.add_argument("--data", required=True)
     r.add_argument("--show", type=int, default=20)
+    for option, text in (("start_date", "first day"), ("end_date", "last day (default: today)"),
+                         ("ticket_type", "one ticket type, or All"), ("month", "YYYY-MM")):
+        r.add_argument(f"--{option.replace('_', '-')}", help=f"{text}, for reports that take it")
     for cmd in ("sync", "refresh", "incremental"):
         s = sub.add_parser(cmd)
         s.add_argument("--runs", required=True, help="Parquet runs (or JSON lines with --json)")
@@ -55,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
         s.add_argument("--store", required=True, help="folder holding evaluations/ and latest_experiments/")
         s.add_argument("--project", default=config.PROJECT)
         s.add_argument("--now", default=None)
-        s.add_argument("--today", default=config.TODAY)
+        s.add_argument("--today", default=None, help="last day to load (default: the current UTC day)")
         if cmd == "sync":
             s.add_argument("--start", required=True)
             s.add_argument("--end", required=True)
@@ -63,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     au = sub.add_parser("audit", help="gap audit of the target dates; saves findings")
     au.add_argument("--data", required=True, help="folder of tables (runs, evaluations, ...)")
     au.add_argument("--findings", required=True, help="findings table (date-partitioned)")
-    au.add_argument("--month", default=config.AUDIT_MONTH)
+    au.add_argument("--month", default=None, help="YYYY-MM (default: the current month)")
     si = sub.add_parser("stream-ingest", help="ingest run files as they land, each run once")
     si.add_argument("--landing", required=True, help="folder where run files (Parquet) land")
     si.add_argument("--store", required=True, help="evaluations table (date-partitioned)")
@@ -87,7 +90,7 @@ def main(argv: list[str] | None = None) -> int:
                           ("recommendation", result.recommendation),
                           ("sample runs", result.samples.orderBy("date", "position"))):
             print(title)
-            df.show(1000, truncate=False)
+            df.show(max(df.count(), 1), truncate=False)
         return 0
     if args.cmd == "stream-ingest":
         from runledger.streaming.jobs import start_stream_ingest
@@ -101,7 +104,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.cmd == "report":
         from runledger import jobs
 
-        getattr(jobs, args.name)(spark, args.data).show(args.show, truncate=False)
+        job = getattr(jobs, args.name)
+        given = {k: getattr(args, k) for k in ("start_date", "end_date", "ticket_type", "month")}
+        given = {k: v for k, v in given.items() if v is not None}
+        unknown = set(given) - set(inspect.signature(job).parameters)
+        if unknown:
+            p.error(f"{args.name} takes no {', '.join(sorted(unknown))}")
+        job(spark, args.data, **given).show(args.show, truncate=False)
         return 0
     from runledger.plans import sync
     from runledger.sources.tables import read_runs

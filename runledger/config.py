@@ -60,10 +60,6 @@ SAMPLES_PER_DATE = 5
 RECENT_DATES = 10
 RUNS_PER_DATE_CAP = 500
 
-# Default window of the reports and loads: the data's span and its "today".
-REPORT_START = "2025-03-03"
-TODAY = "2025-06-29"
-NOW = "2025-06-30 12:00:00"
-AUDIT_MONTH = "2025-04"
+# Reports and loads cover this many days before their last day, which is today unless given.
 REPORT_DAYS = 30
 REFRESH_DAYS = 7

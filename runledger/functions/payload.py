@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from runledger import config
 
 TOP_LEVEL = "map<string,string>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A payload is read as one member of an object; the member after it shows that nothing else followed.
+AFTER = "_after_payload"
+NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,7 +26,19 @@ def _col(c: Column | str) -> Column:
 
 def top_level(payload: Column | str) -> Column:
     """Map of top-level key to raw value text; null unless the text is a JSON object."""
-    return F.from_json(_col(payload), TOP_LEVEL)
+    return _strict(payload, TOP_LEVEL)
+
+
+def _strict(payload: Column | str, kind: str) -> Column:
+    """Parse a whole text as ``kind``; null if it is broken or anything but white space follows it."""
+    wrapped = F.concat(F.lit('{"payload":'), _col(payload), F.lit(f',"{AFTER}":true}}'))
+    parsed = F.from_json(wrapped, f"payload {kind}, {AFTER} boolean", STRICT)
+    return F.when(parsed[AFTER], parsed["payload"])
+
+
+def nested_object(payload: Column | str, key: str) -> Column:
+    """The members of the object under a top-level key; null if the key holds anything else."""
+    return _strict(payload, f"struct<{key}: {TOP_LEVEL}>")[key]
 
 
 def is_object_with_keys(parsed: Column) -> Column:
@@ -41,22 +57,21 @@ def has_key(parsed: Column, key: str) -> Column:
 
 def as_ticket_id(raw: Column) -> Column:
     """A ticket id counts only as a JSON integer or as text of digits."""
-    return F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("bigint"))
+    return F.when(raw.rlike(r"\A-?[0-9]+\z"), raw.try_cast("bigint"))
 
 
 def as_score(raw: Column) -> Column:
     """A number, or text holding a finite number; anything else is null."""
-    value = raw.try_cast("double")
+    value = F.when(raw.rlike(NUMBER), raw.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
 
 
-def ticket_fields(inputs_map: Column) -> tuple[Column, Column]:
-    """(ticket_id, ticket_type) from parsed inputs.
+def ticket_fields(inputs_map: Column, ticket: Column) -> tuple[Column, Column]:
+    """(ticket_id, ticket_type) from parsed inputs and the object under their ``ticket`` key.
 
     A present ``ticket_id`` key wins, even when it holds null, and then the type stays null.
     Otherwise, when ``ticket`` is an object, its ``id`` and ``type``.
     """
-    ticket = F.from_json(inputs_map["ticket"], TOP_LEVEL)
     top_id = has_key(inputs_map, "ticket_id")
     ticket_id = F.when(top_id, as_ticket_id(inputs_map["ticket_id"])).otherwise(
         as_ticket_id(ticket["id"])

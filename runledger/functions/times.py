@@ -12,7 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def to_day(value) -> dt.date:
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def to_day(value=None) -> dt.date:
+    """A date, datetime or ISO text as a date; the current UTC day for None."""
+    if value is None:
+        return utc_now().date()
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -20,7 +27,16 @@ def to_day(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def to_instant(value) -> dt.datetime:
+def date_range(start, end, days: int) -> tuple[dt.date, dt.date]:
+    """Both ends as dates. Without an end it is today, without a start ``days`` before the end."""
+    last = to_day(end)
+    return (last - dt.timedelta(days=days) if start is None else to_day(start)), last
+
+
+def to_instant(value=None) -> dt.datetime:
+    """A date, datetime or ISO text as a datetime; the current UTC time for None."""
+    if value is None:
+        return utc_now()
     if isinstance(value, dt.datetime):
         return value
     if isinstance(value, dt.date):
@@ -52,9 +68,9 @@ def hour_of(ts: Column) -> Column:
     )
 
 
-def month_bounds(month: str) -> tuple[dt.date, dt.date]:
-    """First and last day of a ``YYYY-MM`` month."""
-    first = dt.date.fromisoformat(f"{month}-01")
+def month_bounds(month: str | None) -> tuple[dt.date, dt.date]:
+    """First and last day of a ``YYYY-MM`` month; of the current one for None."""
+    first = dt.date.fromisoformat(f"{month}-01") if month else to_day().replace(day=1)
     nxt = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     return first, nxt - dt.timedelta(days=1)
 
@@ -73,8 +89,14 @@ def epoch_micros(ts: Column) -> Column:
 
 def iso_text(ts: Column) -> Column:
     """ISO-8601 text of a timestamp, without a fraction when the microseconds are zero."""
-    full = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return F.regexp_replace(full, r"\.000000$", "")
+    text = ts.cast("string")
+    whole, fraction = F.replace(F.substring(text, 1, 19), F.lit(" "), F.lit("T")), F.substring(text, 21, 6)
+    return F.when(fraction == "", whole).otherwise(F.concat(whole, F.lit("."), F.rpad(fraction, 6, "0")))
+
+
+def minute_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm`` of a TIMESTAMP_NTZ, from its own fields in any session time zone."""
+    return F.substring(ts.cast("string"), 1, 16)
 
 
 def run_time_fields(ts: Column) -> tuple[Column, Column]:

@@ -3,7 +3,8 @@
 Each job takes ``(spark, data_dir)``, where ``data_dir`` holds ``runs.parquet``,
 ``evaluations.parquet``, ``latest_experiments.parquet``, ``ticket_evaluations.parquet`` and
 ``target_dates.parquet``, reads the tables it needs and applies the default parameters of
-``runledger.config``. Keyword arguments override them. Jobs return lazy DataFrames.
+``runledger.config``. Keyword arguments override them. A date range ends today and starts 30 days
+before its end, and a month is the current one, unless given. Jobs return lazy DataFrames.
 
 "The store" is the rows of the primary store in ``evaluations``; "the log" is ``runs``.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger import config
+from runledger.functions.times import date_range
 from runledger.operators import analytics, audit, ingest, reports
 from runledger.sources import runs as run_scans
 from runledger.sources.stores import scan_stores as _scan_stores
@@ -42,18 +44,18 @@ def _target_runs(spark: SparkSession, data_dir: str, project: str = config.PROJE
 
 
 def _daily(spark, data_dir, start_date, end_date, ticket_type) -> DataFrame:
-    return reports.daily_breakdown(
-        _t(spark, data_dir).primary_evaluations(), start_date, end_date, ticket_type
-    )
+    start, end = date_range(start_date, end_date, config.REPORT_DAYS)
+    return reports.daily_breakdown(_t(spark, data_dir).primary_evaluations(), start, end, ticket_type)
 
 
 # ---- scans and extraction ------------------------------------------------------------------
 
 
-def scan_runs(spark, data_dir, start_date=config.REPORT_START, end_date=config.TODAY,
+def scan_runs(spark, data_dir, start_date=None, end_date=None,
               project=config.PROJECT) -> DataFrame:
     """Runs of one project over an inclusive date range, read with the fixed schema."""
-    return run_scans.scan_runs(_t(spark, data_dir).runs(), start_date, end_date, project)
+    start, end = date_range(start_date, end_date, config.REPORT_DAYS)
+    return run_scans.scan_runs(_t(spark, data_dir).runs(), start, end, project)
 
 
 def scan_runs_for_dates(spark, data_dir, project=config.PROJECT) -> DataFrame:
@@ -96,10 +98,11 @@ def payload_shape_profile(spark, data_dir) -> DataFrame:
     return analytics.payload_shape_profile(_t(spark, data_dir).runs())
 
 
-def sync_run_counts(spark, data_dir, start_date=config.REPORT_START, end_date=config.TODAY,
+def sync_run_counts(spark, data_dir, start_date=None, end_date=None,
                     project=config.PROJECT) -> DataFrame:
     """The funnel of one sync: rows read, dropped at each filter, produced per table."""
-    return ingest.ingest_funnel(_t(spark, data_dir).runs(), start_date, end_date, project)
+    start, end = date_range(start_date, end_date, config.REPORT_DAYS)
+    return ingest.ingest_funnel(_t(spark, data_dir).runs(), start, end, project)
 
 
 # ---- experiments --------------------------------------------------------------------------
@@ -163,19 +166,19 @@ def evaluation_summary(spark, data_dir) -> DataFrame:
     return reports.evaluation_summary(_t(spark, data_dir).primary_evaluations())
 
 
-def daily_breakdown(spark, data_dir, start_date=config.REPORT_START, end_date=config.TODAY,
+def daily_breakdown(spark, data_dir, start_date=None, end_date=None,
                     ticket_type=config.ALL_TICKET_TYPES) -> DataFrame:
     """Daily quality breakdown per ticket type over a date range."""
     return _daily(spark, data_dir, start_date, end_date, ticket_type)
 
 
-def key_metrics(spark, data_dir, start_date=config.REPORT_START, end_date=config.TODAY,
+def key_metrics(spark, data_dir, start_date=None, end_date=None,
                 ticket_type=config.ALL_TICKET_TYPES) -> DataFrame:
     """The four headline numbers for a date range and ticket type."""
     return reports.key_metrics(_daily(spark, data_dir, start_date, end_date, ticket_type))
 
 
-def quality_trend(spark, data_dir, start_date=config.REPORT_START, end_date=config.TODAY,
+def quality_trend(spark, data_dir, start_date=None, end_date=None,
                   ticket_type=config.ALL_TICKET_TYPES) -> DataFrame:
     """Long-form daily good, bad and ugly counts per ticket type."""
     return reports.quality_trend(_daily(spark, data_dir, start_date, end_date, ticket_type))
@@ -289,24 +292,24 @@ def stale_verdicts(spark, data_dir) -> DataFrame:
 # ---- gap audit ----------------------------------------------------------------------------
 
 
-def month_daily_counts(spark, data_dir, month=config.AUDIT_MONTH) -> DataFrame:
+def month_daily_counts(spark, data_dir, month=None) -> DataFrame:
     """Rows per store and date within one month."""
     return audit.month_daily_counts(_stores(spark, data_dir), month)
 
 
-def flag_target_dates(spark, data_dir, month=config.AUDIT_MONTH) -> DataFrame:
+def flag_target_dates(spark, data_dir, month=None) -> DataFrame:
     """Each store's daily counts of the month, flagged when the date is a target."""
     t = _t(spark, data_dir)
     return audit.flag_target_dates(audit.month_daily_counts(_stores(spark, data_dir), month),
                                    t.target_dates())
 
 
-def month_experiment_counts(spark, data_dir, month=config.AUDIT_MONTH) -> DataFrame:
+def month_experiment_counts(spark, data_dir, month=None) -> DataFrame:
     """Rows per store, date and experiment within one month."""
     return audit.month_experiment_counts(_stores(spark, data_dir), month)
 
 
-def store_coverage(spark, data_dir, month=config.AUDIT_MONTH) -> DataFrame:
+def store_coverage(spark, data_dir, month=None) -> DataFrame:
     """Per store: days of the month with data, targets found and missing."""
     return audit.store_coverage(_stores(spark, data_dir), _t(spark, data_dir).target_dates(), month)
 

@@ -14,7 +14,7 @@ from runledger import config
 from runledger.functions import names, payload
 from runledger.functions.times import date_lit, month_bounds
 from runledger.operators.ranking import top_per_group
-from runledger.sources.runs import broadcast_if_small, date_list_stats, distinct_dates
+from runledger.sources.runs import distinct_dates
 
 
 def _in_month(df: DataFrame, month: str) -> DataFrame:
@@ -22,7 +22,7 @@ def _in_month(df: DataFrame, month: str) -> DataFrame:
     return df.where(F.col("date").between(date_lit(first), date_lit(last)))
 
 
-def month_daily_counts(stores: DataFrame, month: str = config.AUDIT_MONTH) -> DataFrame:
+def month_daily_counts(stores: DataFrame, month: str | None = None) -> DataFrame:
     """Rows per store and date within one calendar month (dates without rows give no row)."""
     return (
         _in_month(stores, month)
@@ -34,14 +34,13 @@ def month_daily_counts(stores: DataFrame, month: str = config.AUDIT_MONTH) -> Da
 def flag_target_dates(daily_counts: DataFrame, target_dates: DataFrame) -> DataFrame:
     """Each daily count with ``is_target`` (never null)."""
     targets = distinct_dates(target_dates)
-    n, _, _ = date_list_stats(targets)
-    flagged = broadcast_if_small(targets.withColumn("_t", F.lit(True)), n)
+    flagged = targets.withColumn("_t", F.lit(True))
     return daily_counts.join(flagged, "date", "left").select(
         "store", "date", "row_count", F.coalesce(F.col("_t"), F.lit(False)).alias("is_target")
     )
 
 
-def month_experiment_counts(stores: DataFrame, month: str = config.AUDIT_MONTH) -> DataFrame:
+def month_experiment_counts(stores: DataFrame, month: str | None = None) -> DataFrame:
     """Rows per store, date and experiment in one month.
 
     Legacy ``ticket_evaluations`` rows without a name are dropped; in ``evaluations`` a null
@@ -56,17 +55,17 @@ def month_experiment_counts(stores: DataFrame, month: str = config.AUDIT_MONTH)
 
 
 def store_coverage(
-    stores: DataFrame, target_dates: DataFrame, month: str = config.AUDIT_MONTH
+    stores: DataFrame, target_dates: DataFrame, month: str | None = None
 ) -> DataFrame:
     """Per store: dates of the month with data, and targets found and missing (any month)."""
     store_dates = stores.select("store", "date").distinct()
     targets = distinct_dates(target_dates)
-    n_targets, _, _ = date_list_stats(targets)
+    n_targets = targets.count()
     first, last = month_bounds(month)
     in_month = F.col("date").between(date_lit(first), date_lit(last))
     per_store = store_dates.groupBy("store").agg(F.count_if(in_month).alias("dates_with_data"))
     found = (
-        store_dates.join(broadcast_if_small(targets, n_targets), "date", "left_semi")
+        store_dates.join(targets, "date", "left_semi")
         .groupBy("store")
         .agg(F.count(F.lit(1)).alias("targets_found"))
     )

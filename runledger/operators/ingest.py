@@ -42,11 +42,12 @@ def extract_evaluations(
         "id",
         "start_time",
         payload.top_level("inputs").alias("_in"),
+        payload.nested_object("inputs", "ticket").alias("_ticket"),
         payload.top_level("outputs").alias("_out"),
         payload.top_level("metadata").alias("_meta"),
         *carry,
     ).where(payload.is_object_with_keys(F.col("_out")))
-    ticket_id, ticket_type = payload.ticket_fields(F.col("_in"))
+    ticket_id, ticket_type = payload.ticket_fields(F.col("_in"), F.col("_ticket"))
     quality, comment, score = payload.verdict_fields(F.col("_out"))
     flat = parsed.select(
         F.to_date("start_time").alias("date"),
@@ -133,16 +134,6 @@ def latest_experiment_per_family(experiment_runs: DataFrame) -> DataFrame:
     )
 
 
-def attach_run_counts(winners: DataFrame, counts: DataFrame) -> DataFrame:
-    """Give each winner the run count of its experiment name (an equi-join on the name).
-
-    The join strategy is left to adaptive execution: the count table has one row per name.
-    """
-    return winners.join(counts, "experiment_name", "inner").select(
-        "date", "family", "experiment_type", "experiment_name", "start_time", "run_count"
-    )
-
-
 def classify_experiment_names(runs: DataFrame) -> DataFrame:
     """How the type, family and naming-pattern classifiers read each experiment text."""
     named = runs.select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from runledger import config
 from runledger.functions import names
 from runledger.functions.numbers import percentage, round_half_even_2, safe_ratio
-from runledger.functions.times import date_lit
+from runledger.functions.times import date_lit, minute_text
 from runledger.operators.ranking import top_per_group
 
 
@@ -187,7 +187,7 @@ def list_experiments(
             "experiment_type",
             "experiment_name",
             "run_count",
-            F.date_format("updated_at", "yyyy-MM-dd HH:mm").alias("updated"),
+            minute_text(F.col("updated_at")).alias("updated"),
         )
         .orderBy(date_order, F.col("experiment_type").asc_nulls_first())
     )

@@ -38,7 +38,7 @@ def compact_evaluations(spark: SparkSession, path: str) -> int:
     part = stored.where(F.col("date").isin(touched))
     before = part.count()
     kept = sinks.materialize(newest_copy_per_store(part).select(*cols))
-    sinks.overwrite_partitions(kept, path)
+    sinks.overwrite_partitions(kept, path, touched=touched)
     return before - kept.count()
 
 
@@ -71,8 +71,8 @@ def write_merged_store(spark: SparkSession, evaluations: DataFrame, path: str) -
 def quarantine_bad_runs(spark: SparkSession, runs: DataFrame, side_table: str) -> DataFrame:
     """Write unreadable rows with their reason to ``side_table``; return the other rows.
 
-    The two outputs come from one materialized pass, so the split is consistent.
+    Whether a row is bad depends on that row alone, so both outputs can be read on their own.
     """
-    clean, bad = split_bad_runs(sinks.materialize(runs))
+    clean, bad = split_bad_runs(runs)
     bad.write.mode("overwrite").parquet(side_table)
     return clean

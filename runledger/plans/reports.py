@@ -23,7 +23,7 @@ REPORTS = ("summary", "daily", "quality", "ticket_types", "experiments")
 def build_reports(
     evaluations: DataFrame,
     latest_experiments: DataFrame,
-    today=config.TODAY,
+    today=None,
     days: int = config.REPORT_DAYS,
 ) -> dict[str, DataFrame]:
     """The five reports. The experiment exclusion reaches only ``summary`` and ``experiments``."""
@@ -42,7 +42,7 @@ def materialize_reports(
     evaluations: DataFrame,
     latest_experiments: DataFrame,
     out_dir: str,
-    today=config.TODAY,
+    today=None,
     days: int = config.REPORT_DAYS,
 ) -> DataFrame:
     """Write the five reports as a new version under ``out_dir``; returns ``report, row_count``."""

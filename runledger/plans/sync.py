@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from runledger import config, schemas
 from runledger.functions import names
-from runledger.functions.times import ntz_lit, to_day
+from runledger.functions.times import date_range, ntz_lit, to_day, to_instant
 from runledger.operators import ingest, reports
 from runledger.operators.ranking import first_per_group
 from runledger.sources import sinks
-from runledger.sources.runs import broadcast_if_small, scan_runs, scan_runs_for_dates
+from runledger.sources.runs import scan_runs, scan_runs_for_dates
 
 
 @dataclass(frozen=True)
@@ -143,7 +143,7 @@ def sync_scoped_runs(
     spark: SparkSession,
     scoped_runs: DataFrame,
     paths: StorePaths,
-    now=config.NOW,
+    now=None,
     mode: str = "upsert",
     project: str = config.PROJECT,
     count_per_date: bool = False,
@@ -155,16 +155,22 @@ def sync_scoped_runs(
     """
     if mode not in ("upsert", "append"):
         raise ValueError(f"unknown sync mode {mode!r}")
+    now = to_instant(now)
     batch = sinks.materialize(new_evaluations(scoped_runs, now, project))
     report = SyncReport()
+    if batch.isEmpty():
+        return report
+    written = batch
+    if mode == "upsert":
+        written = batch.dropDuplicates(["run_id"])
+        if count_per_date:  # the copies counted are those written
+            written = sinks.materialize(written)
     if count_per_date:
         report.runs_per_date = {
             r["date"]: r["n"]
-            for r in batch.groupBy("date").agg(F.count_distinct("run_id").alias("n")).collect()
+            for r in written.groupBy("date").agg(F.count_distinct("run_id").alias("n")).collect()
         }
-    if batch.isEmpty():
-        return report
-    report.evaluations_written = store_evaluations(spark, batch, paths.evaluations, mode)
+    report.evaluations_written = store_evaluations(spark, written, paths.evaluations, mode)
     report.experiments_written = store_experiments(
         spark, batch_winners(batch, now), paths.latest_experiments, mode
     )
@@ -175,14 +181,17 @@ def sync_runs(
     spark: SparkSession,
     runs: DataFrame,
     paths: StorePaths,
-    start_date=config.REPORT_START,
-    end_date=config.TODAY,
-    now=config.NOW,
+    start_date=None,
+    end_date=None,
+    now=None,
     mode: str = "upsert",
     project: str = config.PROJECT,
 ) -> SyncReport:
-    """Sync the runs of ``project`` with start_time in [start_date, end_date + 1 day)."""
-    start, end = to_day(start_date), to_day(end_date)
+    """Sync the runs of ``project`` with start_time in [start_date, end_date + 1 day).
+
+    The range ends today, and starts REPORT_DAYS before its end, unless dates are given.
+    """
+    start, end = date_range(start_date, end_date, config.REPORT_DAYS)
     if start > end:
         return SyncReport(start_date=start, end_date=end)
     undated = runs.where((F.col("project") == project) & F.col("start_time").isNull()).count()
@@ -196,18 +205,18 @@ def sync_runs(
 def incremental_range(
     spark: SparkSession,
     paths: StorePaths,
-    today=config.TODAY,
-    fallback_start=config.REPORT_START,
+    today=None,
+    fallback_start=None,
     lookback_days: int = 0,
 ) -> tuple[dt.date, dt.date]:
     """From the day after the latest stored date (less ``lookback_days``) to ``today``.
 
-    With an empty store the range starts at ``fallback_start``. The high-water mark is a single
+    With an empty store the range starts at ``fallback_start``, or REPORT_DAYS before today. The high-water mark is a single
     value read from the store.
     """
     latest = reports.latest_date(read_evaluations(spark, paths)).first()["latest_date"]
     if latest is None:
-        start = to_day(fallback_start)
+        start, _ = date_range(fallback_start, today, config.REPORT_DAYS)
     else:
         start = latest + dt.timedelta(days=1 - lookback_days)
     return start, to_day(today)
@@ -217,9 +226,9 @@ def sync_incremental(
     spark: SparkSession,
     runs: DataFrame,
     paths: StorePaths,
-    today=config.TODAY,
-    now=config.NOW,
-    fallback_start=config.REPORT_START,
+    today=None,
+    now=None,
+    fallback_start=None,
     lookback_days: int = 0,
     project: str = config.PROJECT,
 ) -> SyncReport:
@@ -239,8 +248,8 @@ def refresh_rolling(
     spark: SparkSession,
     runs: DataFrame,
     paths: StorePaths,
-    today=config.TODAY,
-    now=config.NOW,
+    today=None,
+    now=None,
     days: int = config.REFRESH_DAYS,
     project: str = config.PROJECT,
 ) -> RefreshReport:
@@ -259,7 +268,7 @@ def backfill_missing_dates(
     runs: DataFrame,
     paths: StorePaths,
     target_dates: DataFrame,
-    now=config.NOW,
+    now=None,
     project: str = config.PROJECT,
 ) -> DataFrame:
     """Load the target dates the store lacks whose runs are processable.
@@ -292,7 +301,7 @@ def backfill_missing_dates(
     loaded = spark.createDataFrame(
         [(d, int(n)) for d, n in report.runs_per_date.items()], "date DATE, rows_loaded BIGINT"
     )
-    return plan.join(broadcast_if_small(loaded, len(report.runs_per_date)), "date", "left").select(
+    return plan.join(loaded, "date", "left").select(
         "date",
         "was_missing",
         "status",

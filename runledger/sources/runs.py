@@ -27,11 +27,6 @@ def scan_runs(
     )
 
 
-# Largest date list joined by broadcast; longer lists (not expected: one row per calendar day)
-# take a shuffle join instead.
-MAX_BROADCAST_DATES = 100_000
-
-
 def distinct_dates(dates: DataFrame) -> DataFrame:
     return dates.select(F.col("date").cast("date").alias("date")).where(F.col("date").isNotNull()).distinct()
 
@@ -44,11 +39,6 @@ def date_list_stats(dates: DataFrame):
     return row["n"], row["lo"], row["hi"]
 
 
-def broadcast_if_small(df: DataFrame, rows: int, limit: int = MAX_BROADCAST_DATES) -> DataFrame:
-    """Hint a broadcast only when the side's row count is known to be under ``limit``."""
-    return F.broadcast(df) if rows <= limit else df
-
-
 def scan_runs_for_dates(
     runs: DataFrame,
     target_dates: DataFrame,
@@ -57,13 +47,11 @@ def scan_runs_for_dates(
     """Runs of one project whose UTC day of start_time is one of the target dates.
 
     The first and last target bound the scan (pushed down to Parquet); a semi join against the
-    distinct dates then keeps each run once, however often its date is listed. The date list
-    (at most one row per calendar day) is counted first and broadcast only under a size limit.
+    distinct dates then keeps each run once, however often its date is listed.
     """
     targets = distinct_dates(target_dates)
     n, lo, hi = date_list_stats(targets)
     if n == 0:
         return runs.where(F.lit(False))
     scoped = scan_runs(runs, lo, hi, project)
-    side = broadcast_if_small(targets, n)
-    return scoped.join(side, F.to_date(scoped["start_time"]) == side["date"], "left_semi")
+    return scoped.join(targets, F.to_date(scoped["start_time"]) == targets["date"], "left_semi")

@@ -71,8 +71,17 @@ def append_partitioned(df: DataFrame, path: str, partition_col: str = "date") ->
     _writer(df, partition_col).mode("append").parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "date") -> None:
-    """Replace exactly the partitions present in ``df``; other partitions are left alone."""
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "date", touched=()) -> None:
+    """Replace exactly the partitions present in ``df``; other partitions are left alone.
+
+    ``touched`` lists partitions that the new rows replace as well; those left without a row are
+    replaced by an empty file.
+    """
+    if touched:
+        filled = set(collect_dates(df.select(F.col(partition_col).alias("date"))))
+        empty = df.where(F.lit(False)).drop(partition_col).coalesce(1)
+        for value in sorted(set(touched) - filled):
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
     (
         _writer(df, partition_col)
         .mode("overwrite")
@@ -118,7 +127,7 @@ def upsert_by_key(
         return 0
     kept = stored.where(F.col(partition_col).isin(touched)).join(new_keys, key, "left_anti")
     merged = materialize(kept.unionByName(staged))
-    overwrite_partitions(merged, path, partition_col)
+    overwrite_partitions(merged, path, partition_col, touched)
     return n
 
 

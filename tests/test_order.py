@@ -17,7 +17,7 @@ def nulls_first(v):
 def test_report_orders(spark, data_root, folder):
     d = f"{data_root}/{folder}"
 
-    rows = jobs.daily_breakdown(spark, d).collect()
+    rows = jobs.daily_breakdown(spark, d, "2025-03-03", "2025-06-29").collect()
     k = keyed(rows, lambda r: (-r.date.toordinal(), nulls_first(r.ticket_type)))
     assert k == sorted(k)
 

@@ -36,6 +36,11 @@ def extract_one(spark, inputs=None, outputs=OK_OUT, metadata=None, start=T, name
         ('{"ticket": {"id": 5, "type": "home', None, None),
         ("[1, 2]", None, None),
         (None, None, None),
+        # Made-up damage: text after the object, and an object kept as text.
+        ('{"ticket_id": 7} junk', None, None),
+        ('{"ticket_id": 7}] junk', None, None),
+        ('{"ticket": "{\\"id\\": 5}"}', None, None),
+        ('{"ticket_id": "12\\n"}', None, None),
         ('{"channel": "chat", "conversation": "caf\\u00e9 \\ud83d\\ude00", "ticket_id": 8}', 8, None),
     ],
 )
@@ -55,6 +60,11 @@ def test_ticket_fields(spark, inputs, ticket_id, ticket_type):
         ('"text"', False, None, None, None),
         ('{"quality": "copy_paste", "score": "0.5"}', True, "high_quality", 0.5, None),
         ('{"quality": " low_quality", "score": "n/a"}', True, " low_quality", None, None),
+        ('{"other": 1} junk', False, None, None, None),
+        ('{"other": 1}{"b": 2}', False, None, None, None),
+        ("{'other': 1}", False, None, None, None),
+        ('{"quality": "x", "score": "1d"}', True, "x", None, None),
+        ('{"quality": "x", "score": "0x1p3"}', True, "x", None, None),
         ('{"quality": null, "score": null, "comment": " \\tpadded "}', True, None, None, " \\tpadded "),
         ('{"quality": "High_Quality", "score": 1.25}', True, "High_Quality", 1.25, None),
     ],

@@ -10,7 +10,7 @@ def plan_text(df):
 
 
 def test_range_scan_pushes_filters(spark, data_root):
-    plan = plan_text(jobs.scan_runs(spark, f"{data_root}/sf0.01"))
+    plan = plan_text(jobs.scan_runs(spark, f"{data_root}/sf0.01", "2025-03-03", "2025-06-29"))
     assert "PushedFilters" in plan and "start_time" in plan.split("PushedFilters")[1][:400]
     assert "project" in plan.split("PushedFilters")[1][:400]
 

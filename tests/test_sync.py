@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runledger import schemas
 from runledger.plans import sync
 from runledger.sources import sinks
-from tests.runs_fixture import GOLDEN, dates_df, run, runs_df
+from tests.runs_fixture import GOLDEN, dates_df, raw_run, run, runs_df
 
 def D(day):
     return dt.date(2025, 8, day)
@@ -25,9 +25,9 @@ def rows(df):
 def test_upsert_twice_equals_once_and_append_doubles(spark, scratch):
     runs = runs_df(spark, GOLDEN + GOLDEN[:3])  # repeated copies of three runs
     up, ap = paths(scratch + "/u"), paths(scratch + "/a")
-    sync.sync_runs(spark, runs, up, D(14), D(18))
+    sync.sync_runs(spark, runs, up, D(14), D(18), now="2025-08-19")
     once = rows(sync.read_evaluations(spark, up))
-    sync.sync_runs(spark, runs, up, D(14), D(18))
+    sync.sync_runs(spark, runs, up, D(14), D(18), now="2025-08-19")
     assert rows(sync.read_evaluations(spark, up)) == once
     assert len(once) == 8
     sync.sync_runs(spark, runs, ap, D(14), D(18), mode="append")
@@ -128,3 +128,25 @@ def test_sync_writes_date_partitions(spark, scratch):
 def test_unknown_mode_raises(spark, scratch, mode):
     with pytest.raises(ValueError):
         sync.sync_runs(spark, runs_df(spark, GOLDEN), paths(scratch), D(14), D(18), mode=mode)
+
+
+def one_run(spark, start):
+    return runs_df(spark, [raw_run("only", start, '{"ticket_id": 1}', '{"quality": "x"}', None)])
+
+
+def test_run_that_changes_date_is_stored_once(spark, scratch):
+    p = paths(scratch)
+    sync.sync_runs(spark, one_run(spark, "2025-08-14T09:00:00"), p, D(14), D(18))
+    sync.sync_runs(spark, one_run(spark, "2025-08-16T09:00:00"), p, D(14), D(18))
+    assert [r.date for r in sync.read_evaluations(spark, p).collect()] == [D(16)]
+
+
+def test_refresh_loads_the_last_days_of_the_clock(spark, scratch, monkeypatch):
+    from runledger.functions import times
+
+    monkeypatch.setattr(times, "utc_now", lambda: dt.datetime(2025, 8, 20, 7))
+    p = paths(scratch)
+    runs = one_run(spark, "2025-08-13T09:00:00")
+    report = sync.refresh_rolling(spark, runs, p)
+    assert (report.sync.start_date, report.sync.end_date) == (D(13), D(20))
+    assert sync.read_evaluations(spark, p).count() == 1
