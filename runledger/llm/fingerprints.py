@@ -46,7 +46,7 @@ def anchors(text: Column) -> Column:
             chosen, lambda i: F.struct(F.xxhash64(*(at(i, k) for k in (*range(0, RUN - 2, 2), RUN - 2))).alias("hash"), i.alias("at"))
         )
 
-    return _bind(F.split(F.trim(F.lower(text)), _BETWEEN, -1), from_words)
+    return F.when(text.isNotNull(), _bind(F.split(F.trim(F.lower(text)), _BETWEEN, -1), from_words))
 
 
 def sketch(text: Column) -> Column:

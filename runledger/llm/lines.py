@@ -38,7 +38,6 @@ def _windows(text: Column) -> Column:
     return F.get(bound, F.lit(0))
 
 
-@F.pandas_udf("struct<text: string, removed: array<int>>")
 def _without(text: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
     kept, removed = [], []
     for t, first, last in zip(text, firsts, lasts):
@@ -81,6 +80,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     spans = later.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans")).withColumnRenamed("key", "in")
     found = rows.join(spans, F.col("key.id").eqNullSafe(F.col("in.id")) & F.col("key.hash").eqNullSafe(F.col("in.hash")), "left")
     hit = F.when(F.col("spans").isNotNull(), F.col("text"))
-    return found.withColumn("out", _without(hit, F.col("spans.first"), F.col("spans.last"))).select(
+    without = F.pandas_udf(_without, "struct<text: string, removed: array<int>>")
+    return found.withColumn("out", without(hit, F.col("spans.first"), F.col("spans.last"))).select(
         "doc", F.coalesce("out.text", "text").alias("text"), F.col("out.removed").alias("removed")
     )
