@@ -41,13 +41,14 @@ def token_offsets(ids: np.ndarray, counts: np.ndarray, text: np.ndarray, definit
 
 
 def encode_documents(
-    docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", offsets: bool = False
+    docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", offsets: bool = False, checked: bool = False
 ) -> DataFrame:
     """One row per document: its id, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit).
 
     Whole texts are encoded, strings of special tokens as ordinary text. A null or empty text has no
     ids. Repeated rows and null document ids stay as they are; other columns are left out. With
-    ``offsets``, a column of that name holds the character at which each id starts.
+    ``offsets``, a column of that name holds the character at which each id starts. With ``checked``,
+    ids that don't decode to their text raise an error.
     """
     bounded_batches(docs.sparkSession)
     rows = docs.select(id_col, F.col(text_col).alias("__text"))
@@ -58,9 +59,11 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(definition)
         for batch in batches:
-            data, places = text_bytes(batch.column(1)) if offsets else (None, None)
+            data, places = text_bytes(batch.column(1)) if offsets or checked else (None, None)
             for first, ids, counts in encoder.encode(batch.column(1)):
                 out = [batch.column(0).slice(first, len(counts)), pa.array(counts), binary_rows(ids.astype("<u4"), counts)]
+                if checked and decode(ids, definition) != data[places[first] : places[first + len(counts)]].tobytes():
+                    raise ValueError("ids don't decode to their text")
                 if offsets:
                     text = data[places[first] : places[first + len(counts)]]
                     out.append(binary_rows(token_offsets(ids, counts, text, definition), counts))
