@@ -40,10 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and the number of bytes that they decode to."""
-    definition = byte_bpe_from_ranks(spark)
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, definition), definition)
-    return decoded.select("doc_id", "n_tokens", "ids", F.length("decoded").alias("n_bytes"))
+    """Token ids of each document, decoded again to see that they give its text."""
+    return bpe.encode_documents(docs, byte_bpe_from_ranks(spark), checked=True)
 
 
 STAGES = [
