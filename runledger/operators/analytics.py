@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger import config
@@ -55,18 +55,28 @@ def experiment_verdicts(evaluations: DataFrame) -> DataFrame:
     )
 
 
-def experiment_agreement(evaluations: DataFrame) -> DataFrame:
+def experiment_agreement(evaluations: DataFrame, block: int = 256) -> DataFrame:
     """Per pair of experiments judging common tickets: shared tickets and equal verdicts.
 
     Verdicts are first reduced to one per experiment and ticket (a hash aggregate), so the self
-    join on ticket pairs experiments, not rows: a ticket contributes at most E*(E-1)/2 pairs for
-    E distinct experiments, however many times it was evaluated. Adaptive execution splits a
-    skewed ticket's join partition across tasks.
+    join on ticket pairs experiments, not rows. A ticket's experiments are dealt into blocks of
+    about ``block``, and each block meets each other one in its own join group, so the pairs of a
+    ticket that very many experiments judged spread over many tasks.
     """
     v = experiment_verdicts(evaluations)
-    a = v.select("ticket_id", F.col("experiment_name").alias("experiment_a"), F.col("verdict").alias("va"))
-    b = v.select("ticket_id", F.col("experiment_name").alias("experiment_b"), F.col("verdict").alias("vb"))
-    pairs = a.join(b, "ticket_id").where(F.col("experiment_a") < F.col("experiment_b"))
+    judged = F.count(F.lit(1)).over(Window.partitionBy("ticket_id"))
+    v = v.withColumn("_blocks", F.ceil(judged / block).cast("int"))
+    own = F.pmod(F.xxhash64("experiment_name"), F.col("_blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    a = v.select(
+        "ticket_id", own.alias("_x"), every.alias("_y"),
+        F.col("experiment_name").alias("experiment_a"), F.col("verdict").alias("va"),
+    )
+    b = v.select(
+        "ticket_id", every.alias("_x"), own.alias("_y"),
+        F.col("experiment_name").alias("experiment_b"), F.col("verdict").alias("vb"),
+    )
+    pairs = a.join(b, ["ticket_id", "_x", "_y"]).where(F.col("experiment_a") < F.col("experiment_b"))
     agg = pairs.groupBy("experiment_a", "experiment_b").agg(
         F.count(F.lit(1)).alias("shared_tickets"),
         F.count_if(F.col("va") == F.col("vb")).alias("agreeing_tickets"),
@@ -194,21 +204,22 @@ def near_miss_labels(runs: DataFrame, evaluations: DataFrame) -> DataFrame:
     evaluations. One row per column and raw value whose folded key has two or more raw values:
     ``column_name, folded, raw_value, row_count``.
     """
-    values = (
-        runs.select(F.lit("name").alias("column_name"), F.col("name").alias("raw_value"))
-        .unionByName(evaluations.select(F.lit("ticket_type").alias("column_name"), F.col("ticket_type").alias("raw_value")))
-        .unionByName(evaluations.select(F.lit("quality").alias("column_name"), F.col("quality").alias("raw_value")))
-        .where(F.col("raw_value").isNotNull())
+    def labels(rows: DataFrame, *columns: str) -> DataFrame:
+        pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns]
+        return rows.select(F.inline(F.array(*pairs)))
+
+    values = labels(runs, "name").unionByName(labels(evaluations, "ticket_type", "quality"))
+    counts = (
+        values.where(F.col("raw_value").isNotNull())
+        .groupBy("column_name", "raw_value")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .withColumn("folded", F.lower(F.trim(F.col("raw_value"))))
     )
-    counts = values.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("row_count"))
-    counts = counts.withColumn("folded", F.lower(F.trim(F.col("raw_value"))))
-    spread = (
-        counts.groupBy("column_name", "folded")
-        .agg(F.count(F.lit(1)).alias("_variants"))
+    variants = F.count(F.lit(1)).over(Window.partitionBy("column_name", "folded"))
+    return (
+        counts.withColumn("_variants", variants)
         .where(F.col("_variants") >= 2)
-    )
-    return counts.join(spread, ["column_name", "folded"], "left_semi").select(
-        "column_name", "folded", "raw_value", "row_count"
+        .select("column_name", "folded", "raw_value", "row_count")
     )
 
 
@@ -223,8 +234,6 @@ def experiment_score_trend(evaluations: DataFrame) -> DataFrame:
     score; a window over (date, name) attaches the score to the winner, and a window over the
     family (one row per date) gives the previous day.
     """
-    from pyspark.sql import Window
-
     fam = evaluations.withColumn(
         "family", names.experiment_family(F.col("experiment_name"))
     ).where(F.col("family").isNotNull())

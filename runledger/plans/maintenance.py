@@ -25,6 +25,7 @@ def compact_evaluations(spark: SparkSession, path: str) -> int:
     repeated key live in those partitions, so each keeps exactly its newest copy. Running it
     again finds no repeats and writes nothing. Returns the number of rows removed.
     """
+    sinks.finish_replacements(spark, path)
     stored = spark.read.parquet(path)
     cols = stored.columns
     repeated = (
@@ -37,9 +38,8 @@ def compact_evaluations(spark: SparkSession, path: str) -> int:
         return 0
     part = stored.where(F.col("date").isin(touched))
     before = part.count()
-    kept = sinks.materialize(newest_copy_per_store(part).select(*cols))
-    sinks.overwrite_partitions(kept, path, touched=touched)
-    return before - kept.count()
+    sinks.replace_partitions(newest_copy_per_store(part).select(*cols), path, touched)
+    return before - spark.read.parquet(path).where(F.col("date").isin(touched)).count()
 
 
 def _store_rank(store_col, priority=config.STORE_PRIORITY):
@@ -62,10 +62,12 @@ def merge_stores(evaluations: DataFrame, priority=config.STORE_PRIORITY) -> Data
 
 
 def write_merged_store(spark: SparkSession, evaluations: DataFrame, path: str) -> int:
-    """Write the merged store partitioned by date (replacing the dates it holds)."""
-    merged = sinks.materialize(merge_stores(evaluations))
-    sinks.overwrite_partitions(merged, path)
-    return merged.count()
+    """Write the merged store partitioned by date (replacing the dates it holds).
+
+    Returns the number of rows at ``path`` afterwards.
+    """
+    sinks.overwrite_partitions(merge_stores(evaluations), path)
+    return spark.read.parquet(path).count()
 
 
 def quarantine_bad_runs(spark: SparkSession, runs: DataFrame, side_table: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Report tables for the reporting views, built in one job and swapped in together.
 
-The store is read once (persisted) for all five reports. Each refresh writes a new version folder
-holding the five tables and then points ``_current`` at it, so readers see either the old five
-or the new five, never a mix.
+Each report reads only its own few columns of the store. Each refresh writes a new version folder,
+named by the time, and marks it once all five tables are there. Readers take the newest marked
+version, so they see either the old five or the new five, never a mix or nothing.
 """
 
 from __future__ import annotations
@@ -10,13 +10,15 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger import config
-from runledger.functions.times import to_day
+from runledger.functions.times import to_day, utc_now
 from runledger.operators import reports
+from runledger.sources.sinks import create_marker, list_names, table_exists
 
+#: Marks a version whose reports are all written.
+COMPLETE = "complete"
 REPORTS = ("summary", "daily", "quality", "ticket_types", "experiments")
 
 
@@ -46,22 +48,24 @@ def materialize_reports(
     days: int = config.REPORT_DAYS,
 ) -> DataFrame:
     """Write the five reports as a new version under ``out_dir``; returns ``report, row_count``."""
-    cached = evaluations.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        version = f"{out_dir.rstrip('/')}/v-{uuid.uuid4().hex}"
-        counts = []
-        for name, df in build_reports(cached, latest_experiments, today, days).items():
-            df.write.mode("overwrite").parquet(f"{version}/{name}")
-            counts.append((name, spark.read.parquet(f"{version}/{name}").count()))
-        spark.createDataFrame([(version,)], "path STRING").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{out_dir.rstrip('/')}/_current")
-    finally:
-        cached.unpersist()
+    version = f"{out_dir.rstrip('/')}/v-{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+    counts = []
+    for name, df in build_reports(evaluations, latest_experiments, today, days).items():
+        df.write.parquet(f"{version}/{name}")
+        counts.append((name, spark.read.parquet(f"{version}/{name}").count()))
+    create_marker(spark, f"{version}/{COMPLETE}")
     return spark.createDataFrame(counts, "report STRING, row_count BIGINT")
 
 
+def current_version(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the newest complete version."""
+    for name in reversed(list_names(spark, out_dir)):
+        version = f"{out_dir.rstrip('/')}/{name}"
+        if table_exists(spark, f"{version}/{COMPLETE}"):
+            return version
+    raise FileNotFoundError(f"no complete reports in {out_dir}")
+
+
 def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The current version of one report."""
-    version = spark.read.text(f"{out_dir.rstrip('/')}/_current").first()["value"]
-    return spark.read.parquet(f"{version}/{name}")
+    return spark.read.parquet(f"{current_version(spark, out_dir)}/{name}")

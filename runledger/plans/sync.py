@@ -78,6 +78,7 @@ def merge_latest_experiments(
     the dates of ``winners`` are rewritten.
     """
     cols = list(schemas.LATEST_EXPERIMENT_COLUMNS)
+    sinks.finish_replacements(spark, path)
     new = sinks.materialize(winners.select("family", *cols))
     if not sinks.table_exists(spark, path):
         sinks.append_partitioned(new.select(*cols), path)
@@ -106,8 +107,7 @@ def merge_latest_experiments(
             F.col("experiment_name").asc(),
         ],
     )
-    merged = sinks.materialize(untouched.select(*cols).unionByName(best.select(*cols)))
-    sinks.overwrite_partitions(merged, path)
+    sinks.replace_partitions(untouched.select(*cols).unionByName(best.select(*cols)), path, touched)
     return new.count()
 
 

@@ -1,10 +1,9 @@
 """Writers of date-partitioned Parquet tables: append, replace dates, and upsert by key.
 
 There is no table format with MERGE here, so an upsert is: find the dates it touches, read only
-those partitions, drop rows whose key is being replaced, add the new rows, materialize the result
-(so no later action re-reads files being replaced), and overwrite exactly those date partitions.
-Dates not touched are never rewritten. Each step is idempotent, so a rerun after a failed or
-stopped write converges to the same table.
+those partitions, drop rows whose key is being replaced, add the new rows, save the result beside
+the table, and overwrite exactly those date partitions from there. Dates not touched are never
+rewritten. Each step is idempotent, and a write that was stopped halfway is completed by the next.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from runledger.sources.runs import distinct_dates
 
+#: Folder in a table's folder that holds the rows of replacements under way.
+REPLACEMENTS = "_replacements"
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
@@ -47,13 +48,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _file(spark: SparkSession, path: str):
+    """The file system of a path, and the path as that file system takes it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _file(spark, path)
     return fs.exists(jpath)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, sorted; none if it is absent."""
+    fs, jpath = _file(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """An empty file whose presence says something."""
+    fs, jpath = _file(spark, path)
+    fs.createNewFile(jpath)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A date-partitioned table, or an empty one of ``schema`` when absent."""
     if table_exists(spark, path):
@@ -68,20 +85,15 @@ def _writer(df: DataFrame, partition_col: str):
 
 
 def append_partitioned(df: DataFrame, path: str, partition_col: str = "date") -> None:
+    finish_replacements(df.sparkSession, path, partition_col)
     _writer(df, partition_col).mode("append").parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "date", touched=()) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "date") -> None:
     """Replace exactly the partitions present in ``df``; other partitions are left alone.
 
-    ``touched`` lists partitions that the new rows replace as well; those left without a row are
-    replaced by an empty file.
+    For rows derived from elsewhere, which a rerun makes again if this write is interrupted.
     """
-    if touched:
-        filled = set(collect_dates(df.select(F.col(partition_col).alias("date"))))
-        empty = df.where(F.lit(False)).drop(partition_col).coalesce(1)
-        for value in sorted(set(touched) - filled):
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
     (
         _writer(df, partition_col)
         .mode("overwrite")
@@ -90,6 +102,48 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str = "date",
     )
 
 
+def replace_partitions(df: DataFrame, path: str, touched, partition_col: str = "date") -> None:
+    """Replace the ``touched`` partitions by ``df``, which may be read from the table itself.
+
+    Partitions left without a row get an empty file. The new rows are first saved beside the table
+    (Spark doesn't read folders that begin with an underscore). If this process stops while
+    partitions are being replaced, the next write completes the work from there.
+    """
+    spark = df.sparkSession
+    folder = f"{path.rstrip('/')}/{REPLACEMENTS}/{uuid.uuid4().hex}"
+    df.write.parquet(f"{folder}/rows")
+    saved = spark.read.parquet(f"{folder}/rows")
+    filled = set(collect_dates(saved.select(F.col(partition_col).alias("date"))))
+    for value in set(touched) - filled:
+        create_marker(spark, f"{folder}/emptied/{value}")
+    create_marker(spark, f"{folder}/ready")
+    _replace_from(spark, folder, path, partition_col)
+    fs, ready = _file(spark, f"{folder}/ready")
+    fs.delete(ready, False)
+    fs.delete(ready.getParent(), True)
+
+
+def _replace_from(spark: SparkSession, folder: str, path: str, partition_col: str) -> None:
+    rows = spark.read.parquet(f"{folder}/rows")
+    empty = rows.where(F.lit(False)).drop(partition_col).coalesce(1)
+    for value in list_names(spark, f"{folder}/emptied"):
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
+    overwrite_partitions(rows, path, partition_col)
+
+
+def finish_replacements(spark: SparkSession, path: str, partition_col: str = "date") -> None:
+    """Complete replacements that a stopped process left half done; their saved rows stay on disk.
+
+    Call it before reading a table in order to rewrite it. One process at a time may write a table.
+    """
+    base = f"{path.rstrip('/')}/{REPLACEMENTS}"
+    for name in list_names(spark, base):
+        folder = f"{base}/{name}"
+        if table_exists(spark, f"{folder}/ready") and not table_exists(spark, f"{folder}/done"):
+            _replace_from(spark, folder, path, partition_col)
+            create_marker(spark, f"{folder}/done")
+
+
 def collect_dates(dates: DataFrame) -> list:
     """Distinct dates as a Python list: at most one value per calendar day."""
     return sorted(r["date"] for r in distinct_dates(dates).collect())
@@ -109,6 +163,7 @@ def upsert_by_key(
     rows of other keys stay unchanged, repeats included. Returns the number of rows written.
     """
     cols = schema.fieldNames()
+    finish_replacements(spark, path, partition_col)
     staged = materialize(new_rows.select(*cols))
     n = staged.count()
     if n == 0:
@@ -126,8 +181,7 @@ def upsert_by_key(
     if not touched:
         return 0
     kept = stored.where(F.col(partition_col).isin(touched)).join(new_keys, key, "left_anti")
-    merged = materialize(kept.unionByName(staged))
-    overwrite_partitions(merged, path, partition_col, touched)
+    replace_partitions(kept.unionByName(staged), path, touched, partition_col)
     return n
 
 

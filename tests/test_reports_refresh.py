@@ -12,10 +12,10 @@ def test_refresh_swaps_all_reports(spark, data_root, scratch):
     out = f"{scratch}/reports"
     first = {r.report: r.row_count for r in report_plan.materialize_reports(spark, ev, le, out).collect()}
     assert set(first) == set(report_plan.REPORTS)
-    v1 = spark.read.text(f"{out}/_current").first()["value"]
+    v1 = report_plan.current_version(spark, out)
     smaller = ev.where(F.col("quality") == "high_quality")
     second = {r.report: r.row_count for r in report_plan.materialize_reports(spark, smaller, le, out).collect()}
-    v2 = spark.read.text(f"{out}/_current").first()["value"]
+    v2 = report_plan.current_version(spark, out)
     assert v1 != v2
     assert report_plan.read_report(spark, out, "quality").count() == second["quality"] == 1
     assert spark.read.parquet(f"{v1}/quality").count() == first["quality"]

@@ -1,6 +1,7 @@
 """Sync properties: upsert replays converge, append doubles, merges keep one winner."""
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,6 +142,27 @@ def test_run_that_changes_date_is_stored_once(spark, scratch):
     assert [r.date for r in sync.read_evaluations(spark, p).collect()] == [D(16)]
 
 
+def test_next_write_completes_a_stopped_replacement(spark, scratch, monkeypatch):
+    p = paths(scratch)
+    sync.sync_runs(spark, runs_df(spark, GOLDEN), p, D(14), D(18))
+    before = {r.run_id for r in sync.read_evaluations(spark, p).collect()}
+
+    def stop(spark, folder, path, partition_col):
+        # The old partition is gone and the new one isn't there yet.
+        shutil.rmtree(f"{path}/date=2025-08-14")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(sinks, "_replace_from", stop)
+        sync.sync_runs(spark, one_run(spark, "2025-08-14T09:00:00"), p, D(14), D(18))
+    assert sync.read_evaluations(spark, p).where(F.col("date") == D(14)).count() == 0
+
+    sync.sync_runs(spark, one_run(spark, "2025-08-16T09:00:00"), p, D(14), D(18))
+    got = [(r.run_id, r.date) for r in sync.read_evaluations(spark, p).collect()]
+    assert {run_id for run_id, _ in got} == before | {"only"}
+    assert len(got) == len(before) + 1 and ("only", D(16)) in got
+
+
 def test_refresh_loads_the_last_days_of_the_clock(spark, scratch, monkeypatch):
     from runledger.functions import times
 
