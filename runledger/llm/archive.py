@@ -67,14 +67,14 @@ def write_archive(
     (
         narrow.join(newest, "sha256")
         .select("page", "sha256", _header(F.col("page"), F.col("url"), F.col("sha1"), F.col("size"), refers_to, date).alias("header"))
-        .write.parquet(f"{path}/headers")
-    )
-    stored = newest.select(F.col("newest").alias("page"), "sha256")
-    kept = rows.select("page", "sha256", "payload").join(
-        stored, rows["page"].eqNullSafe(stored["page"]) & (rows["sha256"] == stored["sha256"]), "left_semi"
+        .write.parquet(f"{path}/headers", compression="zstd")
     )
+    # Join and grouping share one key, so payloads move once; a null page equals a null one inside a struct.
+    stored = newest.select(F.struct(F.col("newest").alias("page"), "sha256").alias("record"))
+    kept = rows.select(F.struct("page", "sha256").alias("record"), "payload").join(stored, "record", "left_semi")
     # Rows that repeat the newest page's id leave one copy.
-    kept.groupBy("sha256").agg(F.any_value("payload").alias("payload")).write.parquet(f"{path}/payloads")
+    one = kept.groupBy("record").agg(F.any_value("payload").alias("payload"))
+    one.select("record.sha256", "payload").write.parquet(f"{path}/payloads", compression="zstd")
 
 
 def read_archive(spark: SparkSession, path: str, id_col: str = "page_id") -> DataFrame:
