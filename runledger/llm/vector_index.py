@@ -3,7 +3,8 @@
 Centroids come from a bounded sample and are split until no list is much longer than the others.
 Every vector is stored in the list of its nearest centroid and in those almost as near, so vectors
 near a border are found from both sides. A graph over the centroids, held in memory, finds the lists
-of a vector or a query; a query reads the lists whose distance is within a ratio of the nearest.
+of a vector or a query; a query reads the lists whose distance is within a ratio of the nearest, and
+further ones until they hold as many vectors as it asks for.
 
 The largest inner product becomes the smallest distance by one more component: each vector gets
 what its length lacks to the greatest length, a query gets 0 there.
@@ -88,8 +89,8 @@ class CentroidGraph:
         entries = np.unique(np.linspace(0, len(centres) - 1, min(16, len(centres))).astype(int))
         return cls(centres, near, entries)
 
-    def search(self, x: np.ndarray, ratio: float, width: int = 64) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (row of x, centroid) with a distance up to ``ratio`` times the row's least."""
+    def search(self, x: np.ndarray, ratio: float, width: int = 64) -> np.ndarray:
+        """For each row of x, which centroids have a distance up to ``ratio`` times the row's least."""
         n, k = len(x), len(self.centres)
         distance = np.full((n, k), np.inf)
         rows = np.arange(n)
@@ -108,7 +109,13 @@ class CentroidGraph:
             near = self.links[best]
             difference = self.centres[near] - x[rows][:, None, :]
             distance[rows[:, None], near] = np.sqrt((difference**2).sum(axis=2))
-        return np.nonzero(distance <= ratio * distance.min(axis=1, keepdims=True) * (1 + 1e-12))
+        return distance <= ratio * distance.min(axis=1, keepdims=True) * (1 + 1e-12)
+
+    def widen(self, near: np.ndarray, x: np.ndarray, held: np.ndarray, need: int) -> None:
+        """Add to ``near`` the next centroids of each row whose lists ``held`` fewer than ``need`` vectors."""
+        for i in np.flatnonzero(near @ held < need - 1e-6):
+            order = _distances(x[i : i + 1], self.centres)[0].argsort(kind="stable")
+            near[i, order[: np.searchsorted(np.cumsum(held[order]), need - 1e-6) + 1]] = True
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -116,9 +123,15 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def _assigned(rows: DataFrame, graph: CentroidGraph, ratio: float, longest: float | None) -> DataFrame:
-    """Adds a row's lists; with ``longest`` vectors are lengthened, without it rows are queries."""
-    schema = T.StructType(rows.schema.fields + [T.StructField("lists", T.ArrayType(T.IntegerType()))])
+def _assigned(
+    rows: DataFrame, graph: CentroidGraph, ratio: float, longest: float | None = None, held: np.ndarray | None = None, need: int = 0
+) -> DataFrame:
+    """Each row once for every ``list`` it belongs to, with the number of them in ``lists``.
+
+    With ``longest`` vectors are lengthened; without it rows are queries, whose lists together hold at
+    least ``need`` vectors.
+    """
+    schema = T.StructType(rows.schema.fields + [T.StructField("list", T.ArrayType(T.IntegerType()))])
     arrow = to_arrow_schema(schema)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,12 +144,15 @@ def _assigned(rows: DataFrame, graph: CentroidGraph, ratio: float, longest: floa
                     x = np.column_stack([x / length[:, None], np.zeros(len(x))])
                 else:
                     x = np.column_stack([x / longest, np.sqrt(np.maximum(1 - (length / longest) ** 2, 0))])
-                row, found = graph.search(x, ratio)
+                near = graph.search(x, ratio)
+                if held is not None:
+                    graph.widen(near, x, held, need)
+                row, found = np.nonzero(near)
                 ends = np.append(0, np.cumsum(np.bincount(row, minlength=len(x)))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(found.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], schema=arrow)
 
-    return rows.mapInArrow(assign, schema)
+    return rows.mapInArrow(assign, schema).withColumn("lists", F.size("list")).withColumn("list", F.explode("list"))
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -190,10 +206,12 @@ def nearest(
     sample = np.column_stack([sample / longest, np.sqrt(np.maximum(1 - length**2, 0))])
     graph = CentroidGraph.build(balanced_centroids(sample, max(1, min(MOST_LISTS, n // LIST_ROWS, len(sample) // 8))))
 
-    stored = saved(_assigned(rows, graph, STORE_RATIO, longest).withColumn("list", F.explode("lists")).drop("lists"), "lists")
-    asked = saved(
-        _assigned(rows.where(is_query), graph, SEARCH_RATIO, None).withColumn("list", F.explode("lists")).drop("lists"), "probes"
-    )
+    stored = saved(_assigned(rows, graph, STORE_RATIO, longest), "lists")
+    # A vector counts in parts in each of its lists, so any lists hold at least as many vectors as they sum to.
+    held = np.zeros(len(graph.centres))
+    for row in stored.groupBy("list").agg(F.sum(1 / F.col("lists")).alias("held")).collect():  # one row per list
+        held[row.list] = row.held
+    asked = saved(_assigned(rows.where(is_query), graph, SEARCH_RATIO, held=held, need=k + 1), "probes")
     # Long lists and busy ones are compared in blocks: every block of rows with every block of queries.
     count = lambda df, name, most: df.groupBy("list").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
     blocks = count(stored, "row_blocks", BLOCK_ROWS).join(count(asked, "query_blocks", BLOCK_QUERIES), "list")

@@ -86,6 +86,14 @@ def test_nearest(spark):
     assert vector_index.nearest(table.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_nearest_beyond_small_lists(spark):
+    """Lists of a single vector don't leave a query with too few neighbours."""
+    x = np.vstack([np.eye(10), np.tile(np.full(10, 0.3), (2990, 1))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = vector_index.nearest(table, F.col("id") < 10, k=20)
+    assert {r["count"] for r in got.groupBy("query_id").count().collect()} == {20}
+
+
 def test_archive(spark, scratch):
     long = "é" * 600
     pages = [(1, "http://a/\r\nX: y", long), (2, None, long), (3, "http://b/", "short"), (4, "http://c/", "short"), (5, "u", None), (6, "u", ""), (7, "v", long)]
