@@ -28,11 +28,13 @@ from runledger.llm.storage import saved
 #: Vectors that the centroids are learnt from, at most.
 SAMPLE = 20_000
 #: Aimed size of a list, and the most centroids.
-LIST_ROWS, MOST_LISTS = 250, 2048
+LIST_ROWS, MOST_LISTS = 1000, 2048
 #: Distances, as multiples of the nearest centroid's, up to which a vector is stored and a query searches.
-STORE_RATIO, SEARCH_RATIO = 1.03, 1.25
+STORE_RATIO, SEARCH_RATIO = 1.01, 1.2
 #: Rows of a list and queries that one group compares.
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 1024
+#: Pairs of a row and a query that are scored at once.
+COMPARED = 1 << 17
 
 
 def _distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -155,6 +157,21 @@ def _assigned(
     return rows.mapInArrow(assign, schema).withColumn("lists", F.size("list")).withColumn("list", F.explode("list"))
 
 
+def nearest_rows(ids: np.ndarray, x: np.ndarray, names: np.ndarray, queries: np.ndarray, k: int, most: int) -> pd.DataFrame:
+    """The k best rows of x for each query but itself; ``most`` of them are sure to hold k others, if there are."""
+    near = queries @ x.T
+    limit = np.partition(near, -most, axis=1)[:, -most]
+    # Products of a matrix differ in their last digits, so rows about the limit are scored again.
+    query, row = np.nonzero(near >= (limit - 1e-9 * np.maximum(1.0, np.abs(limit)))[:, None])
+    other = ids[row] != names[query]
+    query, row = query[other], row[other]
+    score = (x[row] * queries[query]).sum(axis=1)
+    order = np.lexsort((ids[row], -score, query))
+    query, row, score = query[order], row[order], score[order]
+    first = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return pd.DataFrame({"query_id": names[query[first]], "id": ids[row[first]], "score": score[first]})
+
+
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Id and vector (in double precision) of the rows that can take part in a search."""
     v = F.col(vector_col).cast("array<double>")
@@ -221,22 +238,15 @@ def nearest(
     right = asked.join(blocks, "list").select("list", "id", "vector", every("row_blocks").alias("a"), dealt("query_blocks").alias("b"))
 
     def best(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [pd.DataFrame({"query_id": [], "id": [], "score": []})]
         if len(rows) and len(queries):
             rows = rows.sort_values("id")
-            ids, x, q = rows["id"].to_numpy(), np.stack(rows["vector"]), np.stack(queries["vector"])
-            near = x @ q.T
-            for j, query in enumerate(queries["id"]):
-                column = near[:, j]
-                most = min(k + 1, len(ids))  # one may be the query itself
-                limit = np.partition(column, -most)[-most]
-                some = np.flatnonzero(column >= limit - 1e-9 * max(1.0, abs(limit)))
-                score = (x[some] * q[j]).sum(axis=1)
-                other = ids[some] != query
-                some, score = some[other], score[other]
-                first = np.lexsort((ids[some], -score))[:k]
-                found.append(pd.DataFrame({"query_id": query, "id": ids[some[first]], "score": score[first]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})
+            ids, x = rows["id"].to_numpy(), np.stack(rows["vector"])
+            names, q = queries["id"].to_numpy(), np.stack(queries["vector"])
+            most = min(k + 1, len(ids))  # one may be the query itself
+            step = max(1, COMPARED // len(ids))
+            found = [nearest_rows(ids, x, names[i : i + step], q[i : i + step], k, most) for i in range(0, len(q), step)]
+        return pd.concat(found)
 
     kind = rows.schema["id"].dataType.simpleString()
     found = (
