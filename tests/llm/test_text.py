@@ -124,6 +124,24 @@ def test_repeated_lines(spark):
     assert lines.remove_repeated_lines(table.where("false")).count() == 0
 
 
+def test_repeated_passages_within_lines(spark):
+    words = [f"w{i * 7919 % 10007}" for i in range(400)]
+    passage, short = " ".join(words[:51]), "One short text. It has two sentences."
+    texts = [
+        " ".join(words[300:330]) + " " + passage + " " + " ".join(words[330:350]),
+        "Before it.\n" + " ".join(words[100:140]) + " " + passage + " " + " ".join(words[140:160]) + "\nAfter it.",
+        short, short, "中文" + short, "a\nb c\nd", "Not this.\na\nb c\nd\nNor this.",
+        "".join(chr(0x4E00 + i) for i in range(60)), "新" + "".join(chr(0x4E00 + i) for i in range(60)),
+    ]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc.doc_id: r for r in lines.remove_repeated_lines(table).collect()}
+    assert [got[i].text for i in (0, 2, 4, 5, 7)] == [texts[i] for i in (0, 2, 4, 5, 7)]
+    assert got[3].text == "" and got[6].text == "Not this.\nNor this." and len(got[8].text) < 52
+    left = got[1].text.split("\n")
+    assert (left[0], left[2], list(got[1].removed)) == ("Before it.", "After it.", [1])
+    assert set(words[100:160]) <= set(left[1].split()) and len(left[1].split()) <= 60 + 25
+
+
 def test_languages(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
