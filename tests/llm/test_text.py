@@ -167,3 +167,19 @@ def test_fingerprints(spark):
     at = lambda text: {a.hash for a in spark.range(1).select(fingerprints.anchors(F.lit(text))).first()[0]}
     assert at(texts[2]) <= at("more words come first " + texts[2] + " and last")
     assert spark.range(1).select(fingerprints.sketch(F.lit(None).cast("string"))).first()[0] is None
+
+
+def test_fingerprints_of_long_texts(spark):
+    word = lambda i: f"w{i * 7919 % 1000003}"
+    passage = [word(i) for i in range(60)]
+    a, b = [[word(i) for i in range(k, k + 5000)] for k in (1000, 10000)]
+    edited = [*a[:4000], "one", "edit", *a[4001:]]
+    swapped = [w for i in range(0, 5000, 5) for w in reversed(a[i : i + 5])]
+    texts = [a[:3000] + passage + a[3000:], b[:200] + passage + b[200:], a, edited, swapped]
+    s = spark.createDataFrame([[" ".join(t) for t in texts]], "a string, b string, c string, d string, e string")
+    s = s.select(*(fingerprints.sketch(F.col(c)).alias(c) for c in s.columns)).cache()
+    near = lambda x, y: s.select(fingerprints.likeness(F.col(x), F.col(y))).first()[0]
+    assert 0.001 < near("a", "b") == near("b", "a") < 0.02  # only the passage
+    assert 0.99 < near("c", "d") < 1 and near("c", "e") < 0.001
+    prints = s.select(*(fingerprints.fingerprint(F.col(c)).alias(c) for c in "cd")).first()
+    assert prints.c != prints.d and len(prints.c) == 9 * len(s.first().c)
