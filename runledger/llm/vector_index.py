@@ -4,7 +4,8 @@ Centroids come from a bounded sample and are split until no list is much longer
 Every vector is stored in the list of its nearest centroid and in those almost as near, so vectors
 near a border are found from both sides. A graph over the centroids, held in memory, finds the lists
 of a vector or a query; a query reads the lists whose distance is within a ratio of the nearest, and
-further ones until they hold as many vectors as it asks for.
+further ones until they hold as many vectors as it asks for. The ratios are widened until some queries,
+compared with every vector, find nearly all of their neighbours.
 
 The largest inner product becomes the smallest distance by one more component: each vector gets
 what its length lacks to the greatest length, a query gets 0 there.
@@ -30,7 +31,9 @@ SAMPLE = 20_000
 #: Aimed size of a list, and the most centroids.
 LIST_ROWS, MOST_LISTS = 1000, 2048
 #: Distances, as multiples of the nearest centroid's, up to which a vector is stored and a query searches.
-STORE_RATIO, SEARCH_RATIO = 1.01, 1.2
+#: The first pair is taken by which TRIED queries find the share RECALL of their neighbours; the last reads all lists.
+RATIOS = ((1.01, 1.2), (1.03, 1.25), (1.03, 1.35), (1.05, 1.5), (1.05, 1.75), (1.05, 2.5), (1.0, 1e9))
+RECALL, TRIED = 0.95, 100
 #: Rows of a list and queries that one group compares.
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 1024
 #: Pairs of a row and a query that are scored at once.
@@ -125,6 +128,57 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
+def _placed(x: np.ndarray, longest: float | None) -> np.ndarray:
+    """Vectors with the component that makes them equally long; without ``longest``, queries of length 1."""
+    length = np.linalg.norm(x, axis=1)
+    if longest is None:
+        return np.column_stack([x / length[:, None], np.zeros(len(x))])
+    return np.column_stack([x / longest, np.sqrt(np.maximum(1 - (length / longest) ** 2, 0))])
+
+
+def _true_neighbours(rows: DataFrame, names: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k best vectors of all rows for each of a few queries: the query's number and the vector."""
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score, found = np.zeros((len(queries), 0)), np.zeros((len(queries), 0, queries.shape[1]))
+        for batch in batches:
+            ids = batch.column("id").to_numpy(zero_copy_only=False)
+            for at in range(0, len(ids), 1000):
+                x = _matrix(batch.column("vector").slice(at, 1000))
+                near = np.where(names[:, None] == ids[None, at : at + 1000], -np.inf, queries @ x.T)
+                near, old = np.hstack([score, near]), score.shape[1]
+                top = np.argsort(-near, axis=1, kind="stable")[:, :k]
+                new = x[np.maximum(top - old, 0)]
+                if old:
+                    kept = np.take_along_axis(found, np.minimum(top, old - 1)[:, :, None], axis=1)
+                    new = np.where((top < old)[:, :, None], kept, new)
+                score, found = np.take_along_axis(near, top, axis=1), new
+        query, rank = np.nonzero(np.isfinite(score))
+        vectors = pa.array(list(found[query, rank]), pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([pa.array(query.astype(np.int32)), pa.array(score[query, rank]), vectors], ["query", "score", "vector"])
+
+    order = F.expr("row_number() over (partition by query order by score desc)")
+    found = rows.mapInArrow(best, "query int, score double, vector array<double>").withColumn("rank", order).where(F.col("rank") <= k)
+    found = found.select("query", "vector").collect()  # k rows for each of a few queries
+    return np.array([r.query for r in found], int), np.array([r.vector for r in found]).reshape(len(found), -1)
+
+
+def measured_ratios(rows: DataFrame, is_query: Column, graph: CentroidGraph, longest: float, k: int) -> tuple[float, float]:
+    """The first of RATIOS by which a sample of the queries finds enough of its true neighbours."""
+    asked = rows.where(is_query).orderBy(F.xxhash64("id"), "id").limit(TRIED).collect()
+    if not asked or len(graph.centres) == 1:
+        return RATIOS[0]
+    names, queries = np.array([r.id for r in asked]), np.array([r.vector for r in asked])
+    query, neighbours = _true_neighbours(rows, names, queries, k)
+    if not len(query):
+        return RATIOS[0]
+    neighbours, queries = _placed(neighbours, longest), _placed(queries, None)
+    for store, search in RATIOS[:-1]:
+        if (graph.search(neighbours, store) & graph.search(queries, search)[query]).any(axis=1).mean() >= RECALL:
+            return store, search
+    return RATIOS[-1]
+
+
 def _assigned(
     rows: DataFrame, graph: CentroidGraph, ratio: float, longest: float | None = None, held: np.ndarray | None = None, need: int = 0
 ) -> DataFrame:
@@ -140,12 +194,7 @@ def _assigned(
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                x = _matrix(part.column("vector"))
-                length = np.linalg.norm(x, axis=1)
-                if longest is None:
-                    x = np.column_stack([x / length[:, None], np.zeros(len(x))])
-                else:
-                    x = np.column_stack([x / longest, np.sqrt(np.maximum(1 - (length / longest) ** 2, 0))])
+                x = _placed(_matrix(part.column("vector")), longest)
                 near = graph.search(x, ratio)
                 if held is not None:
                     graph.widen(near, x, held, need)
@@ -219,16 +268,17 @@ def nearest(
     share = min(1.0, SAMPLE / n)
     drawn = F.xxhash64("id").bitwiseAND(F.lit((1 << 53) - 1)) <= F.lit(int(share * ((1 << 53) - 1)))
     sample = np.array([r.vector for r in rows.where(drawn).orderBy("id").limit(2 * SAMPLE).select("vector").collect()] or [rows.first().vector])
-    length = np.linalg.norm(sample, axis=1) / longest
-    sample = np.column_stack([sample / longest, np.sqrt(np.maximum(1 - length**2, 0))])
+    sample = _placed(sample, longest)
     graph = CentroidGraph.build(balanced_centroids(sample, max(1, min(MOST_LISTS, n // LIST_ROWS, len(sample) // 8))))
 
-    stored = saved(_assigned(rows, graph, STORE_RATIO, longest), "lists")
+    store, search = measured_ratios(rows, is_query, graph, longest, k)
+
+    stored = saved(_assigned(rows, graph, store, longest), "lists")
     # A vector counts in parts in each of its lists, so any lists hold at least as many vectors as they sum to.
     held = np.zeros(len(graph.centres))
     for row in stored.groupBy("list").agg(F.sum(1 / F.col("lists")).alias("held")).collect():  # one row per list
         held[row.list] = row.held
-    asked = saved(_assigned(rows.where(is_query), graph, SEARCH_RATIO, held=held, need=k + 1), "probes")
+    asked = saved(_assigned(rows.where(is_query), graph, search, held=held, need=k + 1), "probes")
     # Long lists and busy ones are compared in blocks: every block of rows with every block of queries.
     count = lambda df, name, most: df.groupBy("list").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
     blocks = count(stored, "row_blocks", BLOCK_ROWS).join(count(asked, "query_blocks", BLOCK_QUERIES), "list")

@@ -94,6 +94,22 @@ def test_nearest_beyond_small_lists(spark):
     assert {r["count"] for r in got.groupBy("query_id").count().collect()} == {20}
 
 
+def test_nearest_among_many_lists(spark, monkeypatch):
+    """Vectors of few latent dimensions lie near the borders of many lists."""
+    monkeypatch.setattr(vector_index, "LIST_ROWS", 60)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(12000, 12)) @ rng.normal(size=(12, 64)) + 0.05 * rng.normal(size=(12000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = vector_index.nearest(table, F.col("id") % 40 == 0).toPandas()
+    found = 0
+    for query, rows in got.groupby("query_id"):
+        score = x @ x[query]
+        score[query] = -np.inf
+        found += len(set(np.argsort(-score)[:20]) & set(rows["vec_id"]))
+    assert found >= 0.92 * 300 * 20
+
+
 def test_archive(spark, scratch):
     long = "é" * 600
     pages = [(1, "http://a/\r\nX: y", long), (2, None, long), (3, "http://b/", "short"), (4, "http://c/", "short"), (5, "u", None), (6, "u", ""), (7, "v", long)]
