@@ -240,7 +240,8 @@ def nearest(
     neighbour's id and ``score``, the inner product in double precision; ties go to the smaller id.
     A row isn't its own neighbour, but equal vectors under other ids are. Vectors that are null,
     empty, zero or hold null or non-finite components take no part, nor do those of a length other
-    than the most common one. Rows that repeat an id count once. An empty table gives no rows.
+    than the most common one. Rows that repeat an id count once,
+    with the greatest of their vectors. An empty table gives no rows.
     """
     spark = table.sparkSession
     rows = usable_vectors(table, id_col, vector_col)
@@ -263,7 +264,7 @@ def nearest(
     if not sizes:
         return spark.createDataFrame([], out)
     n, longest = sizes[0]["n"], float(np.sqrt(sizes[0]["longest"])) * (1 + 1e-12)
-    rows = rows.where(F.size("vector") == sizes[0]["size"])
+    rows = rows.where(F.size("vector") == sizes[0]["size"]).groupBy("id").agg(F.max("vector").alias("vector"))
 
     share = min(1.0, SAMPLE / n)
     drawn = F.xxhash64("id").bitwiseAND(F.lit((1 << 53) - 1)) <= F.lit(int(share * ((1 << 53) - 1)))

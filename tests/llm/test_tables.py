@@ -94,6 +94,14 @@ def test_nearest_beyond_small_lists(spark):
     assert {r["count"] for r in got.groupBy("query_id").count().collect()} == {20}
 
 
+def test_nearest_counts_repeated_rows_once(spark):
+    x = np.random.default_rng(2).normal(size=(100, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows * 2 + rows[:1] * 30, "vec_id long, embedding array<double>")
+    got = vector_index.nearest(table, F.col("id") < 5).groupBy("query_id").agg(F.count_distinct("vec_id").alias("n"), F.count("*").alias("rows"))
+    assert {(r.query_id, r.n, r.rows) for r in got.collect()} == {(i, 20, 20) for i in range(5)}
+
+
 def test_nearest_among_many_lists(spark, monkeypatch):
     """Vectors of few latent dimensions lie near the borders of many lists."""
     monkeypatch.setattr(vector_index, "LIST_ROWS", 60)
