@@ -27,11 +27,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies, and all that have no id."""
-    groups = similarity_join.similar_groups(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull())).select(docs.columns)
+    """Keep the first document of each group of near copies, by id (those without one last) and text."""
+    # No part of the key is null, so that keys can be joined.
+    no_id = F.lit(0).cast(docs.schema["doc_id"].dataType)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", no_id).alias("id"), F.xxhash64("text").alias("hash"))
+    keyed = docs.withColumn("key", key)
+    groups = similarity_join.similar_groups(keyed, id_col="key")
+    first = groups.where(F.col("key") == F.col("component_id")).select("key").distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from runledger.llm import archive, mixing, similarity_join, vector_index
 from runledger.llm.shingles import shingle_sets
 
@@ -47,6 +48,13 @@ def test_similarity_join_of_nothing(spark):
     assert similarity_join.similar_groups(docs.where("false")).count() == 0
 
 
+def test_near_copies_without_own_ids(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(1, a), (1, b), (2, a + " more"), (None, b + " more"), (None, "c d e f g h"), (None, "c d e f g h"), (3, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (1, b), (None, "c d e f g h"), (3, None)], key=str)
+
+
 def test_mix(spark):
     rng = random.Random(1)
     rows = [(i, "x " * rng.randint(0, 30), rng.choice(["a", "b", "c", None]), 1) for i in range(3000)] + [(None, None, "empty", 1)]
