@@ -3,7 +3,7 @@
 A text becomes a TF-IDF vector of its letter trigrams (lower case, everything else a blank), hashed
 into DIMENSIONS places. Each language has a few centroids, clustered from a bounded sample of
 labelled texts. The nearest centroid by cosine names the language; a text much farther from it than
-any text it was made from is rejected.
+any text of the language that it was learnt from is rejected.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from runledger.llm.storage import bounded_batches
 DIMENSIONS = 4096
 UNKNOWN = "und"
 _RUN_BYTES = 1 << 20
-#: A text is rejected at this share of the least likeness among the texts of its centroid.
+#: A text is rejected at this share of the least likeness among the texts of its language.
 _REJECT = 0.3
 #: Below this many distinct trigrams a text can't come near a centroid: its cosine grows with their root.
 _ENOUGH = 200
@@ -150,11 +150,10 @@ def train(
         own = vectors[labels == name]
         centres, cluster = _clustered(own, centroids)
         likeness = (own * centres[cluster]).sum(axis=1) / reach[labels == name]
-        for j in range(len(centres)):
-            members = likeness[cluster == j]
-            names.append(name)
-            all_centroids.append(centres[j])
-            least.append(_REJECT * members.min() if len(members) else 0.0)
+        # A tiny text may be a centroid of its own, with a likeness beyond 1 that no long text can have.
+        names += [name] * len(centres)
+        all_centroids += list(centres)
+        least += [_REJECT * min(1.0, likeness.min())] * len(centres)
     return LanguageModel(np.array(names, dtype=object), np.stack(all_centroids), np.array(least), idf)
 
 

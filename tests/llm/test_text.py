@@ -155,6 +155,16 @@ def test_languages(spark, data_root):
     assert {r.lang_pred for r in languages.identify(odd, None).collect()} == {"und"}
 
 
+def test_tiny_texts_reject_no_long_ones(spark):
+    rng = np.random.default_rng(4)
+    words = ["".join(rng.choice(list("abcdefghijklmnopqrst"), 6)) for _ in range(300)]
+    texts = [" ".join(rng.choice(words, 200)) for _ in range(40)] + [words[0][:3], words[1][:3], words[2][:3]]
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    model = languages.train(docs)
+    assert model.least.max() < 1
+    assert languages.identify(docs, model).where("rejected").count() == 0
+
+
 def test_fingerprints(spark):
     words = [f"w{i * 7919 % 1009}" for i in range(400)]
     texts = [" ".join(words), "  " + " ".join(words).upper(), " ".join(words[:200]), " ".join(words[200:]), "a b", "", "中文" * 50]
