@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.llm import archive, bpe, languages, lines, mixing, similarity_join, token_files, tokens, vector_index
+from runledger.llm import archive, bpe, languages, lines, mixing, sharding, similarity_join, token_files, tokens, vector_index
 from runledger.llm.storage import shared_path
 
 #: Ends each document in a token file.
@@ -96,3 +96,19 @@ def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similarity_join.similar_groups(table(spark, data_dir, "documents"), width=3, numerator=90, denominator=100)
+
+
+def shard_corpus(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Write all documents into shards of equal bytes, read them back, and list where each lies."""
+    path = shared_path(spark, "shards")
+    docs = table(spark, data_dir, "documents")
+    sharding.write_shards(docs, path, shards)
+    return sharding.read_shards(spark, path, docs.schema).select(
+        "doc.doc_id",
+        "size",
+        F.crc32(F.coalesce("doc.text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
