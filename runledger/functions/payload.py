@@ -15,8 +15,8 @@ from runledger import config
 
 TOP_LEVEL = "map<string,string>"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# A payload is read as one member of an object; the member after it shows that nothing else followed.
-AFTER = "_after_payload"
+# Key of the object that follows a payload where it is parsed.
+END = "_end"
 NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
@@ -24,21 +24,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def top_level(payload: Column | str) -> Column:
-    """Map of top-level key to raw value text; null unless the text is a JSON object."""
-    return _strict(payload, TOP_LEVEL)
+def _whole(payload: Column | str, kind: str) -> Column:
+    """A text parsed as one value of ``kind``, which has a member END; null if it is anything else.
 
+    Spark ignores what follows a complete value. So the payload is parsed as the first of two array
+    elements, and the second, which holds the payload's own hash, must be the next one.
+    """
+    text = _col(payload)
+    mark = F.xxhash64(text).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":"'), mark, F.lit('"}]')), f"array<{kind}>", STRICT)
+    # The filter keeps Spark from parsing once for the test and again for the value.
+    closed = F.filter(F.array(pair), lambda p: F.get(p, F.lit(1))[END] == mark)
+    return F.get(F.get(closed, F.lit(0)), F.lit(0))
 
-def _strict(payload: Column | str, kind: str) -> Column:
-    """Parse a whole text as ``kind``; null if it is broken or anything but white space follows it."""
-    wrapped = F.concat(F.lit('{"payload":'), _col(payload), F.lit(f',"{AFTER}":true}}'))
-    parsed = F.from_json(wrapped, f"payload {kind}, {AFTER} boolean", STRICT)
-    return F.when(parsed[AFTER], parsed["payload"])
 
+def top_level(payload: Column | str) -> Column:
+    """Map of top-level key to raw value text; null unless the text is a JSON object."""
+    return _whole(payload, TOP_LEVEL)
 
-def nested_object(payload: Column | str, key: str) -> Column:
-    """The members of the object under a top-level key; null if the key holds anything else."""
-    return _strict(payload, f"struct<{key}: {TOP_LEVEL}>")[key]
+
+def parsed_inputs(inputs: Column | str, fields: tuple[str, ...] = ()) -> Column:
+    """``ticket_id`` and ``ticket`` as variants, which keep text and numbers apart, and ``fields`` as text."""
+    texts = "".join(f", `{name}` string" for name in fields)
+    return _whole(inputs, f"struct<ticket_id variant, ticket variant{texts}, {END} string>")
 
 
 def is_object_with_keys(parsed: Column) -> Column:
@@ -51,13 +59,11 @@ def has_outputs(outputs: Column | str) -> Column:
     return is_object_with_keys(top_level(outputs))
 
 
-def has_key(parsed: Column, key: str) -> Column:
-    return F.coalesce(F.map_contains_key(parsed, key), F.lit(False))
-
-
 def as_ticket_id(raw: Column) -> Column:
-    """A ticket id counts only as a JSON integer or as text of digits."""
-    return F.when(raw.rlike(r"\A-?[0-9]+\z"), raw.try_cast("bigint"))
+    """A ticket id (a variant) counts only as a JSON integer or as text of digits."""
+    text = F.try_variant_get(raw, "$", "string")
+    kind = F.schema_of_variant(raw)
+    return F.when((kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"\A[0-9]+\z")), text.try_cast("bigint"))
 
 
 def as_score(raw: Column) -> Column:
@@ -66,18 +72,16 @@ def as_score(raw: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
 
 
-def ticket_fields(inputs_map: Column, ticket: Column) -> tuple[Column, Column]:
-    """(ticket_id, ticket_type) from parsed inputs and the object under their ``ticket`` key.
+def ticket_fields(inputs: Column) -> tuple[Column, Column]:
+    """(ticket_id, ticket_type) from parsed inputs.
 
     A present ``ticket_id`` key wins, even when it holds null, and then the type stays null.
     Otherwise, when ``ticket`` is an object, its ``id`` and ``type``.
     """
-    top_id = has_key(inputs_map, "ticket_id")
-    ticket_id = F.when(top_id, as_ticket_id(inputs_map["ticket_id"])).otherwise(
-        as_ticket_id(ticket["id"])
-    )
-    ticket_type = F.when(~top_id, ticket["type"])
-    return ticket_id, ticket_type
+    top_id, ticket = inputs["ticket_id"], inputs["ticket"]
+    nested_id = F.try_variant_get(ticket, "$.id", "variant")
+    ticket_id = as_ticket_id(F.coalesce(top_id, nested_id))
+    return ticket_id, F.when(top_id.isNull(), F.try_variant_get(ticket, "$.type", "string"))
 
 
 def verdict_fields(outputs_map: Column) -> tuple[Column, Column, Column]:

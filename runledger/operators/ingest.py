@@ -38,32 +38,35 @@ def extract_evaluations(
     scoped = runs.where(F.col("start_time").isNotNull() & (F.col("name") == evaluator))
     if project is not None:
         scoped = scoped.where(F.col("project") == project)
-    parsed = scoped.select(
-        "id",
-        "start_time",
-        payload.top_level("inputs").alias("_in"),
-        payload.nested_object("inputs", "ticket").alias("_ticket"),
-        payload.top_level("outputs").alias("_out"),
-        payload.top_level("metadata").alias("_meta"),
-        *carry,
-    ).where(payload.is_object_with_keys(F.col("_out")))
-    ticket_id, ticket_type = payload.ticket_fields(F.col("_in"), F.col("_ticket"))
-    quality, comment, score = payload.verdict_fields(F.col("_out"))
-    flat = parsed.select(
+    # As elements that explode keeps or drops, payloads are parsed once; Spark would parse them again for a
+    # filter, which it moves before the projection.
+    verdict = F.struct(
+        payload.top_level("outputs").alias("out"),
+        payload.experiment_text(payload.top_level("metadata")).alias("experiment"),
+    )
+    accepted = F.filter(
+        F.array(verdict),
+        lambda v: payload.is_object_with_keys(v["out"]) & ~names.is_excluded(v["experiment"], excluded_prefix),
+    )
+    parsed = scoped.select("id", "start_time", "inputs", *carry, F.explode(accepted).alias("_run")).select(
+        "id", "start_time", payload.parsed_inputs("inputs", input_fields).alias("_in"), "_run", *carry
+    )
+    ticket_id, ticket_type = payload.ticket_fields(F.col("_in"))
+    quality, comment, score = payload.verdict_fields(F.col("_run.out"))
+    return parsed.select(
         F.to_date("start_time").alias("date"),
         ticket_id.alias("ticket_id"),
         ticket_type.alias("ticket_type"),
         quality.alias("quality"),
         comment.alias("comment"),
         score.alias("score"),
-        payload.experiment_text(F.col("_meta")).alias("experiment_name"),
+        F.col("_run.experiment").alias("experiment_name"),
         F.col("id").alias("run_id"),
         F.col("start_time"),
         F.lit(evaluator).alias("evaluation_key"),
         *carry,
         *[F.col("_in")[k].alias(k) for k in input_fields],
     )
-    return names.exclude_experiments(flat, "experiment_name", excluded_prefix)
 
 
 def extract_experiment_runs(evaluations: DataFrame) -> DataFrame:

@@ -41,6 +41,11 @@ def extract_one(spark, inputs=None, outputs=OK_OUT, metadata=None, start=T, name
         ('{"ticket_id": 7}] junk', None, None),
         ('{"ticket": "{\\"id\\": 5}"}', None, None),
         ('{"ticket_id": "12\\n"}', None, None),
+        ('{"ticket_id": "-5"}', None, None),
+        ('{"ticket_id": -5}', -5, None),
+        ('{"ticket": {"id": "-5", "type": "x"}}', None, "x"),
+        ('{"ticket_id": 7}, {"ticket_id": 8}', None, None),
+        ('{"ticket_id": 99999999999999999999}', None, None),
         ('{"channel": "chat", "conversation": "caf\\u00e9 \\ud83d\\ude00", "ticket_id": 8}', 8, None),
     ],
 )
@@ -62,6 +67,10 @@ def test_ticket_fields(spark, inputs, ticket_id, ticket_type):
         ('{"quality": " low_quality", "score": "n/a"}', True, " low_quality", None, None),
         ('{"other": 1} junk', False, None, None, None),
         ('{"other": 1}{"b": 2}', False, None, None, None),
+        # Made-up damage that would complete an object or array around it.
+        ('{"a": 1}, "x": {"b": 2}', False, None, None, None),
+        ('{"a": 1}, "_end": true, "x": {"b": 2}', False, None, None, None),
+        ('{"a": 1}, {"_end": "1"}], [{"b": 2}', False, None, None, None),
         ("{'other': 1}", False, None, None, None),
         ('{"quality": "x", "score": "1d"}', True, "x", None, None),
         ('{"quality": "x", "score": "0x1p3"}', True, "x", None, None),
