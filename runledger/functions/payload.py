@@ -24,7 +24,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _whole(payload: Column | str, kind: str) -> Column:
+def whole_value(payload: Column | str, kind: str) -> Column:
     """A text parsed as one value of ``kind``, which has a member END; null if it is anything else.
 
     Spark ignores what follows a complete value. So the payload is parsed as the first of two array
@@ -40,13 +40,20 @@ def _whole(payload: Column | str, kind: str) -> Column:
 
 def top_level(payload: Column | str) -> Column:
     """Map of top-level key to raw value text; null unless the text is a JSON object."""
-    return _whole(payload, TOP_LEVEL)
+    return whole_value(payload, TOP_LEVEL)
 
 
 def parsed_inputs(inputs: Column | str, fields: tuple[str, ...] = ()) -> Column:
     """``ticket_id`` and ``ticket`` as variants, which keep text and numbers apart, and ``fields`` as text."""
     texts = "".join(f", `{name}` string" for name in fields)
-    return _whole(inputs, f"struct<ticket_id variant, ticket variant{texts}, {END} string>")
+    return whole_value(inputs, f"struct<ticket_id variant, ticket variant{texts}, {END} string>")
+
+
+def is_json(text: Column | str) -> Column:
+    """The text is one complete JSON value of any kind; null for null."""
+    mark = F.xxhash64(_col(text)).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"'), mark, F.lit('"]')), "array<variant>", STRICT)
+    return F.when(_col(text).isNotNull(), F.coalesce(F.try_variant_get(F.get(pair, F.lit(1)), "$", "string") == mark, F.lit(False)))
 
 
 def is_object_with_keys(parsed: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger import config
 from runledger.functions.times import date_range
-from runledger.operators import analytics, audit, ingest, reports
+from runledger.operators import analytics, audit, comparison, ingest, reports
 from runledger.sources import runs as run_scans
 from runledger.sources.stores import scan_stores as _scan_stores
 from runledger.sources.tables import TableSet
@@ -370,3 +370,21 @@ def near_miss_labels(spark, data_dir) -> DataFrame:
 def experiment_score_trend(spark, data_dir) -> DataFrame:
     """Day-over-day mean score of each family's winning experiment."""
     return analytics.experiment_score_trend(_log_evaluations(spark, data_dir))
+
+
+# ---- comparisons of experiments -------------------------------------------------------------
+
+
+def experiment_adjusted_scores(spark, data_dir) -> DataFrame:
+    """Mean score per experiment of the log, adjusted for how hard its tickets are."""
+    return comparison.experiment_adjusted_scores(_log_evaluations(spark, data_dir))
+
+
+def ticket_regressions(spark, data_dir) -> DataFrame:
+    """Tickets that a family's newest experiment judges bad and the one before judged good."""
+    return comparison.ticket_regressions(_log_evaluations(spark, data_dir))
+
+
+def comment_terms(spark, data_dir) -> DataFrame:
+    """Words that set comments on bad answers apart from those on good ones."""
+    return comparison.comment_terms(_log_evaluations(spark, data_dir))

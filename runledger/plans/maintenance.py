@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+import operator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger import config
+from runledger import config, schemas
+from runledger.functions import names, payload
+from runledger.functions.times import epoch_micros
+from runledger.operators.ingest import extract_evaluations
 from runledger.operators.ranking import first_per_group
 from runledger.operators.validation import split_bad_runs
 from runledger.sources import sinks
+from runledger.sources.exports import read_run_lines
 
 
 def newest_copy_per_store(evaluations: DataFrame) -> DataFrame:
@@ -62,14 +69,57 @@ def merge_stores(evaluations: DataFrame, priority=config.STORE_PRIORITY) -> Data
 
 
 def write_merged_store(spark: SparkSession, evaluations: DataFrame, path: str) -> int:
-    """Write the merged store partitioned by date (replacing the dates it holds).
+    """Write the merged store partitioned by date, in place of what ``path`` holds.
 
     Returns the number of rows at ``path`` afterwards.
     """
-    sinks.overwrite_partitions(merge_stores(evaluations), path)
+    sinks.replace_table(merge_stores(evaluations), path)
     return spark.read.parquet(path).count()
 
 
+def rebuilt_history(log: DataFrame, stored: DataFrame, legacy: DataFrame) -> DataFrame:
+    """One evaluation per run from the log's evaluations and all stores, and legacy rows nothing else covers.
+
+    Excluded experiments are left out and quality aliases rewritten everywhere. The log wins over the
+    stores. Among copies in the log the latest start wins, among stored ones the latest write (ties to
+    the lowest id). A legacy row stays, repeats included, if no run has its date, ticket and experiment,
+    nulls being equal. ``source`` is ``log``, ``store`` or ``legacy``.
+    """
+    columns = schemas.history_schema().fieldNames()
+    quality = payload.normalize_quality(F.col("quality"))
+    stored = names.exclude_experiments(stored).withColumn("quality", quality)
+    legacy = names.exclude_experiments(legacy).withColumn("quality", quality)
+
+    def ranked(rows: DataFrame, source: str, newest: str, id_: Column) -> DataFrame:
+        rank = F.struct(F.lit(source), -epoch_micros(F.col(newest)), id_.cast("bigint"))
+        return rows.withColumn("source", F.lit(source)).select(*columns, rank.alias("_rank"))
+
+    # "log" sorts before "store".
+    copies = ranked(log, "log", "start_time", F.lit(0)).unionByName(ranked(stored, "store", "created_at", F.col("id")))
+    runs = first_per_group(copies, ["run_id"], [F.col("_rank"), *map(F.col, columns)]).drop("_rank")
+    same = ("date", "ticket_id", "experiment_name")
+    known = runs.select(*[F.col(c).alias(f"_{c}") for c in same])
+    match = functools.reduce(operator.and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same])
+    rest = legacy.join(known, match, "left_anti").select("date", "ticket_id", "quality", "experiment_name")
+    return runs.unionByName(rest.withColumn("source", F.lit("legacy")), allowMissingColumns=True).select(*columns)
+
+
+def rebuild_store(spark: SparkSession, runs: DataFrame, stored: DataFrame, legacy: DataFrame, path: str) -> DataFrame:
+    """Write the rebuilt history partitioned by date, in place of what ``path`` holds, and return it."""
+    sinks.replace_table(rebuilt_history(extract_evaluations(runs), stored, legacy), path)
+    return sinks.read_table(spark, path, schemas.history_schema())
+
+
+def load_run_export(spark: SparkSession, export: str, side_table: str) -> DataFrame:
+    """Read a run log exported as JSON lines; broken lines go to ``side_table`` with their reason.
+
+    Returns a row per line: the runs, and broken lines with nulls in the run's columns.
+    """
+    lines = read_run_lines(spark, export)
+    lines.where(F.col("reason").isNotNull()).select("reason", "line").write.mode("overwrite").parquet(side_table)
+    return lines
+
+
 def quarantine_bad_runs(spark: SparkSession, runs: DataFrame, side_table: str) -> DataFrame:
     """Write unreadable rows with their reason to ``side_table``; return the other rows.
 

@@ -31,6 +31,12 @@ LATEST_EXPERIMENT_COLUMNS = (
     "date", "experiment_type", "experiment_name", "start_time", "run_count", "updated_at",
 )
 
+# A rebuilt history holds each run once, whatever store it came from.
+HISTORY_DDL = (
+    "source STRING, date DATE, ticket_id BIGINT, ticket_type STRING, quality STRING, comment STRING, "
+    "score DOUBLE, experiment_name STRING, run_id STRING, start_time TIMESTAMP_NTZ"
+)
+
 FINDINGS_DDL = (
     "date DATE, total_runs BIGINT, detailed_eval_runs BIGINT, detailed_with_outputs BIGINT, "
     "unique_experiments BIGINT, experiment_names STRING, analysis_time TIMESTAMP_NTZ"
@@ -51,3 +57,7 @@ def latest_experiments_schema() -> StructType:
 
 def findings_schema() -> StructType:
     return StructType.fromDDL(FINDINGS_DDL)
+
+
+def history_schema() -> StructType:
+    return StructType.fromDDL(HISTORY_DDL)

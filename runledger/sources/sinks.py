@@ -113,8 +113,8 @@ def replace_partitions(df: DataFrame, path: str, touched, partition_col: str = "
     folder = f"{path.rstrip('/')}/{REPLACEMENTS}/{uuid.uuid4().hex}"
     df.write.parquet(f"{folder}/rows")
     saved = spark.read.parquet(f"{folder}/rows")
-    filled = set(collect_dates(saved.select(F.col(partition_col).alias("date"))))
-    for value in set(touched) - filled:
+    filled = {str(d) for d in collect_dates(saved.select(F.col(partition_col).alias("date")))}
+    for value in {str(d) for d in touched} - filled:
         create_marker(spark, f"{folder}/emptied/{value}")
     create_marker(spark, f"{folder}/ready")
     _replace_from(spark, folder, path, partition_col)
@@ -123,6 +123,14 @@ def replace_partitions(df: DataFrame, path: str, touched, partition_col: str = "
     fs.delete(ready.getParent(), True)
 
 
+def replace_table(df: DataFrame, path: str, partition_col: str = "date") -> None:
+    """Replace the whole table by ``df``; partitions that it doesn't hold are emptied."""
+    spark, mark = df.sparkSession, f"{partition_col}="
+    finish_replacements(spark, path, partition_col)
+    held = [n.removeprefix(mark) for n in list_names(spark, path) if n.startswith(mark)]
+    replace_partitions(df, path, held, partition_col)
+
+
 def _replace_from(spark: SparkSession, folder: str, path: str, partition_col: str) -> None:
     rows = spark.read.parquet(f"{folder}/rows")
     empty = rows.where(F.lit(False)).drop(partition_col).coalesce(1)

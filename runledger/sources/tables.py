@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger import config, schemas
+from runledger.sources.exports import read_run_lines
 
 
 def read_runs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Exported runs at ``path`` (Parquet or JSON lines) with the fixed run schema."""
-    reader = spark.read.schema(schemas.runs_schema())
+    """Exported runs at ``path`` (Parquet or JSON lines) with the fixed run schema.
+
+    Broken JSON lines are left out; ``plans.maintenance.load_run_export`` sets them aside.
+    """
     if fmt == "json":
-        return reader.json(path)
-    return reader.format(fmt).load(path)
+        return read_run_lines(spark, path).where(F.col("reason").isNull()).select(*schemas.RUN_COLUMNS)
+    return spark.read.schema(schemas.runs_schema()).format(fmt).load(path)
 
 
 @dataclass(frozen=True)

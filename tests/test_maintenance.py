@@ -61,3 +61,47 @@ def test_findings_replace_same_dates(spark, scratch):
     audit_plan.store_findings(spark, funnel.where("total_runs = 0").withColumn("total_runs", F.lit(5).cast("bigint")), path)
     got = {r.date: r.total_runs for r in audit_plan.read_findings(spark, path).collect()}
     assert got == {dt.date(2025, 8, 14): 3, dt.date(2025, 8, 15): 5}
+
+
+def test_merging_again_drops_dates_that_no_store_holds_any_more(spark, scratch):
+    path, rows = f"{scratch}/merged", store_rows(spark)
+    assert maintenance.write_merged_store(spark, rows, path) == 3
+    assert maintenance.write_merged_store(spark, rows.where("run_id != 'b'"), path) == 2
+
+
+def test_rebuilt_history(spark, scratch):
+    day, start = dt.date(2025, 8, 14), T(2025, 8, 14, 9)
+
+    def evaluation(run, quality, hour=9, name="e", ticket=1, comment=None):
+        return (day, ticket, "t", quality, comment, 0.5, name, run, T(2025, 8, 14, hour), "k")
+
+    log = spark.createDataFrame(
+        [
+            evaluation("a", "old"), evaluation("a", "new", 10), evaluation("b", "x", comment="b"), evaluation("b", "x", comment=None),
+            evaluation("n", "x", name=None, ticket=None),
+        ],
+        schemas.EVALUATIONS_DDL.removesuffix(", created_at TIMESTAMP_NTZ"),
+    )
+    stored = store_rows(spark).withColumn("experiment_name", F.when(F.col("id") == 4, "zendesk-1").otherwise(F.col("experiment_name")))
+    legacy = spark.createDataFrame(
+        [
+            (1, day, 1, "e", "copy_paste", "s"), (2, day, None, None, "x", "s"),  # both known, nulls being equal
+            (3, day, None, "e", "copy_paste", "s"), (4, day, 1, None, "x", "s"), (5, dt.date(2025, 8, 13), 1, "e", None, "s"),
+            (6, day, 2, "e", "x", "s"), (7, day, 2, "e", "x", "s"), (8, day, 3, "zendesk", "x", "s"),
+        ],
+        "id BIGINT, date DATE, ticket_id BIGINT, experiment_name STRING, quality STRING, store STRING",
+    )
+    path = f"{scratch}/history"
+    sinks.replace_table(maintenance.rebuilt_history(log, stored, legacy), path)
+    got = {(r.source, r.run_id, r.ticket_id, r.experiment_name, r.quality): (r.comment, r.start_time) for r in sinks.read_table(spark, path, schemas.history_schema()).collect()}
+    assert got == {
+        ("log", "a", 1, "e", "new"): (None, T(2025, 8, 14, 10)),
+        ("log", "b", 1, "e", "x"): (None, start),
+        ("log", "n", None, None, "x"): (None, start),
+        ("store", "c", 1, "e", None): (None, T(2025, 8, 16, 9)),
+        ("legacy", None, None, "e", "high_quality"): (None, None),
+        ("legacy", None, 1, None, "x"): (None, None),
+        ("legacy", None, 1, "e", None): (None, None),
+        ("legacy", None, 2, "e", "x"): (None, None),
+    }
+    assert spark.read.parquet(path).count() == 9 and spark.read.parquet(path).where("date = '2025-08-13'").count() == 1
