@@ -1,7 +1,8 @@
 """Reports over stored evaluations and latest experiments.
 
 Inputs are the store's rows as they are: stored repeats count each time, as the reporting views
-count them. Counts use exact labels (case and blanks count).
+count them. Counts use exact labels (case and blanks count). The summary, the daily breakdown and the
+distributions also take ``evaluation_totals``, which are far fewer rows.
 """
 
 from __future__ import annotations
@@ -16,12 +17,27 @@ from runledger.functions.times import date_lit, minute_text
 from runledger.operators.ranking import top_per_group
 
 
-def _label_counts(quality: Column) -> list[Column]:
-    return [
-        F.count_if(quality.isin(*config.GOOD_LABELS)).alias("good_count"),
-        F.count_if(quality.isin(*config.BAD_LABELS)).alias("bad_count"),
-        F.count_if(quality.isin(*config.UGLY_LABELS)).alias("ugly_count"),
-    ]
+def _label_counts(quality: Column, n: Column) -> list[Column]:
+    kinds = {"good_count": config.GOOD_LABELS, "bad_count": config.BAD_LABELS, "ugly_count": config.UGLY_LABELS}
+    return [F.sum(F.when(quality.isin(*labels), n).otherwise(0)).cast("bigint").alias(name) for name, labels in kinds.items()]
+
+
+def evaluation_totals(evaluations: DataFrame) -> DataFrame:
+    """Evaluations summed up per date, ticket type, quality and experiment: their number, and the number and sum of scores."""
+    return evaluations.groupBy("date", "ticket_type", "quality", "experiment_name").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count("score").alias("score_count"), F.sum("score").alias("score_sum")
+    )
+
+
+def _size(rows: DataFrame) -> Column:
+    """How many evaluations a row stands for."""
+    return F.col("row_count") if "row_count" in rows.columns else F.lit(1)
+
+
+def _mean_score(rows: DataFrame) -> Column:
+    if "row_count" in rows.columns:
+        return F.try_divide(F.sum("score_sum"), F.sum("score_count").cast("double"))
+    return F.avg("score")
 
 
 def evaluation_summary(evaluations: DataFrame) -> DataFrame:
@@ -29,7 +45,7 @@ def evaluation_summary(evaluations: DataFrame) -> DataFrame:
     return (
         evaluations.where(F.col("ticket_type").isNotNull() & F.col("quality").isNotNull())
         .groupBy("date", "ticket_type", "quality", "experiment_name")
-        .agg(F.count(F.lit(1)).alias("eval_count"), F.avg("score").alias("avg_score"))
+        .agg(F.sum(_size(evaluations)).alias("eval_count"), _mean_score(evaluations).alias("avg_score"))
         .orderBy(F.col("date").desc(), "ticket_type", "quality")
     )
 
@@ -74,9 +90,9 @@ def daily_breakdown(
     return (
         rows.groupBy("date", "ticket_type")
         .agg(
-            F.count(F.lit(1)).alias("total_evaluations"),
-            *_label_counts(F.col("quality")),
-            F.avg("score").alias("avg_score"),
+            F.sum(_size(rows)).alias("total_evaluations"),
+            *_label_counts(F.col("quality"), _size(rows)),
+            _mean_score(rows).alias("avg_score"),
         )
         .orderBy(F.col("date").desc(), F.col("ticket_type").asc_nulls_first())
     )
@@ -110,7 +126,7 @@ def _distribution(evaluations: DataFrame, column: str) -> DataFrame:
     counts = (
         evaluations.where(F.col(column).isNotNull())
         .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("eval_count"))
+        .agg(F.sum(_size(evaluations)).alias("eval_count"))
     )
     # The window spans the grouped rows only: one row per distinct label.
     total = F.sum("eval_count").over(

@@ -279,6 +279,7 @@ def backfill_missing_dates(
     from runledger.operators import audit
 
     targets = sinks.distinct_dates(target_dates)
+    sinks.finish_replacements(spark, paths.evaluations)
     stored = read_evaluations(spark, paths)
     missing = audit.missing_dates(stored, targets).withColumn("was_missing", F.lit(True))
     status = audit.diagnose_dates(

@@ -85,7 +85,12 @@ def _writer(df: DataFrame, partition_col: str):
 
 
 def append_partitioned(df: DataFrame, path: str, partition_col: str = "date") -> None:
+    """Add rows. If the table has an index of keys, ``df`` is read twice."""
+    from runledger.sources import key_index
+
     finish_replacements(df.sparkSession, path, partition_col)
+    for index in key_index.indexes(df.sparkSession, path, partition_col).values():
+        index.add(index.entries(df))
     _writer(df, partition_col).mode("append").parquet(path)
 
 
@@ -113,7 +118,7 @@ def replace_partitions(df: DataFrame, path: str, touched, partition_col: str = "
     folder = f"{path.rstrip('/')}/{REPLACEMENTS}/{uuid.uuid4().hex}"
     df.write.parquet(f"{folder}/rows")
     saved = spark.read.parquet(f"{folder}/rows")
-    filled = {str(d) for d in collect_dates(saved.select(F.col(partition_col).alias("date")))}
+    filled = {str(row[0]) for row in saved.select(partition_col).distinct().collect()}
     for value in {str(d) for d in touched} - filled:
         create_marker(spark, f"{folder}/emptied/{value}")
     create_marker(spark, f"{folder}/ready")
@@ -125,8 +130,12 @@ def replace_partitions(df: DataFrame, path: str, touched, partition_col: str = "
 
 def replace_table(df: DataFrame, path: str, partition_col: str = "date") -> None:
     """Replace the whole table by ``df``; partitions that it doesn't hold are emptied."""
+    from runledger.sources import key_index
+
     spark, mark = df.sparkSession, f"{partition_col}="
     finish_replacements(spark, path, partition_col)
+    for index in key_index.indexes(spark, path, partition_col).values():
+        index.add(index.entries(df))
     held = [n.removeprefix(mark) for n in list_names(spark, path) if n.startswith(mark)]
     replace_partitions(df, path, held, partition_col)
 
@@ -168,8 +177,11 @@ def upsert_by_key(
     """Upsert ``new_rows`` (one row per key) into the table at ``path``.
 
     Every key of ``new_rows`` ends up exactly once, as its new row, wherever older copies lived;
-    rows of other keys stay unchanged, repeats included. Returns the number of rows written.
+    rows of other keys stay unchanged, repeats included. An index tells which dates hold the keys, so
+    only those are read and written. Returns the number of rows written.
     """
+    from runledger.sources import key_index
+
     cols = schema.fieldNames()
     finish_replacements(spark, path, partition_col)
     staged = materialize(new_rows.select(*cols))
@@ -180,16 +192,20 @@ def upsert_by_key(
     if not table_exists(spark, path):
         append_partitioned(staged, path, partition_col)
         return n
-    stored = spark.read.schema(schema).parquet(path).select(*cols)
-    # Dates holding an older copy of a new key: only the key and date columns are read.
-    old_dates = stored.select(key, partition_col).join(new_keys, key, "left_semi")
-    touched = collect_dates(
-        staged.select(partition_col).unionByName(old_dates.select(partition_col))
-    )
-    if not touched:
-        return 0
-    kept = stored.where(F.col(partition_col).isin(touched)).join(new_keys, key, "left_anti")
-    replace_partitions(kept.unionByName(staged), path, touched, partition_col)
+    index = key_index.index_of(spark, path, spark.read.schema(schema).parquet(path), key, partition_col)
+    new = materialize(index.entries(staged))
+    ranges = [row[0] for row in new.select("range").distinct().collect()]
+    known = materialize(index.read(ranges).join(new.select("key").distinct(), "key", "left_semi"))
+    same = ["key", partition_col, "range"]
+    index.add(new.join(known, same, "left_anti"))
+    touched = collect_dates(new.unionByName(known).select(F.col(partition_col).alias("date")))
+    stored = read_partitions(spark, path, partition_col, touched, schema)
+    rows = staged
+    if stored is not None:
+        rows = stored.select(*cols).join(new_keys, key, "left_anti").unionByName(staged)
+    replace_partitions(rows, path, touched, partition_col)
+    index.tidy(ranges, known.join(new, same, "left_anti"))
+    key_index.split_if_full(index, path, ranges)
     return n
 
 

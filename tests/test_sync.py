@@ -1,6 +1,8 @@
 """Sync properties: upsert replays converge, append doubles, merges keep one winner."""
 
 import datetime as dt
+import glob
+import os
 import shutil
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from runledger import schemas
 from runledger.plans import sync
-from runledger.sources import sinks
+from runledger.sources import key_index, sinks
 from tests.runs_fixture import GOLDEN, dates_df, raw_run, run, runs_df
 
 def D(day):
@@ -117,8 +119,6 @@ def test_backfill_loads_missing_processable_dates(spark, scratch):
 
 
 def test_sync_writes_date_partitions(spark, scratch):
-    import os
-
     p = paths(scratch)
     sync.sync_runs(spark, runs_df(spark, GOLDEN), p, D(14), D(18))
     parts = sorted(d for d in os.listdir(p.evaluations) if d.startswith("date="))
@@ -172,3 +172,51 @@ def test_refresh_loads_the_last_days_of_the_clock(spark, scratch, monkeypatch):
     report = sync.refresh_rolling(spark, runs, p)
     assert (report.sync.start_date, report.sync.end_date) == (D(13), D(20))
     assert sync.read_evaluations(spark, p).count() == 1
+
+
+def spoil(folder):
+    """Make files unreadable, so that opening one fails."""
+    for path in glob.glob(f"{folder}/**/*.parquet", recursive=True):
+        with open(path, "wb") as file:
+            file.write(b"not Parquet")
+        for checksum in glob.glob(f"{os.path.dirname(path)}/.*.crc"):
+            os.remove(checksum)
+
+
+def test_upsert_opens_only_the_dates_and_key_ranges_it_needs(spark, scratch, monkeypatch):
+    monkeypatch.setattr(key_index, "RANGE_ROWS", 10)
+    p = paths(scratch)
+    # A made-up month with ten runs a day.
+    runs = [raw_run(f"{d}-{i}", f"2025-08-{d:02}T09:00:00", None, '{"quality": "x"}', None) for d in range(1, 31) for i in range(10)]
+    sync.sync_runs(spark, runs_df(spark, runs), p, D(1), D(30))
+    moved = runs_df(spark, [raw_run("3-3", "2025-08-20T09:00:00", None, '{"quality": "new"}', None)])
+    sync.sync_runs(spark, runs_df(spark, runs[:1]), p, D(1), D(30))  # builds the index
+    index = key_index.indexes(spark, p.evaluations)["run_id"]
+    assert index.bits == 4
+    own = index.entries(moved.withColumnsRenamed({"id": "run_id"}).withColumn("date", F.to_date("start_time"))).first()["range"]
+    for d in range(1, 31):
+        if d not in (3, 20):
+            spoil(f"{p.evaluations}/date=2025-08-{d:02}")
+    for r in range(16):
+        if r != own:
+            spoil(f"{index.path}/range={r}")
+    sync.sync_runs(spark, moved, p, D(1), D(30))
+    stored = sync.read_evaluations(spark, p)
+    assert stored.where(F.col("date") == D(3)).count() == 9
+    assert [r.date for r in stored.where(F.col("date").isin(D(3), D(20)) & (F.col("quality") == "new")).collect()] == [D(20)]
+    # The run's old date is forgotten.
+    assert [r.date for r in index.read([own]).where("key = '3-3'").collect()] == [D(20)]
+
+
+def test_index_knows_appended_rows_and_grows(spark, scratch, monkeypatch):
+    p = paths(scratch)
+    sync.sync_runs(spark, runs_df(spark, GOLDEN), p, D(14), D(18))
+    sync.sync_runs(spark, runs_df(spark, GOLDEN), p, D(14), D(18))
+    sync.sync_runs(spark, one_run(spark, "2025-08-14T09:00:00"), p, D(14), D(18), mode="append")
+    monkeypatch.setattr(key_index, "RANGE_ROWS", 2)
+    monkeypatch.setattr(key_index, "MOST_FILES", 0)
+    sync.sync_runs(spark, one_run(spark, "2025-08-15T09:00:00"), p, D(14), D(18))
+    assert key_index.indexes(spark, p.evaluations)["run_id"].bits == 2
+    sync.sync_runs(spark, one_run(spark, "2025-08-16T09:00:00"), p, D(14), D(18))
+    stored = sync.read_evaluations(spark, p)
+    assert [r.date for r in stored.where("run_id = 'only'").collect()] == [D(16)] and stored.count() == 9
