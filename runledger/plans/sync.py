@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from runledger import config, schemas
@@ -194,11 +194,11 @@ def sync_runs(
     start, end = date_range(start_date, end_date, config.REPORT_DAYS)
     if start > end:
         return SyncReport(start_date=start, end_date=end)
-    undated = runs.where((F.col("project") == project) & F.col("start_time").isNull()).count()
-    report = sync_scoped_runs(
-        spark, scan_runs(runs, start, end, project), paths, now, mode, project
-    )
-    report.undated_runs, report.start_date, report.end_date = undated, start, end
+    # One scan reads the range and counts the undated runs on the way.
+    seen, undated = Observation("runs"), F.col("start_time").isNull()
+    scoped = scan_runs(runs, start, end, project, undated=True).observe(seen, F.count_if(undated).alias("undated"))
+    report = sync_scoped_runs(spark, scoped.where(~undated), paths, now, mode, project)
+    report.undated_runs, report.start_date, report.end_date = seen.get["undated"], start, end
     return report
 
 

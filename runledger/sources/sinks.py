@@ -8,6 +8,8 @@ rewritten. Each step is idempotent, and a write that was stopped halfway is comp
 
 from __future__ import annotations
 
+import functools
+import operator
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -209,6 +211,23 @@ def upsert_by_key(
     return n
 
 
+def merge_rows(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition_col: str = "date") -> None:
+    """Put ``rows`` in place of those that a small table holds under the same keys (nulls being equal).
+
+    The keys include the partition column; only the partitions of ``rows`` are read and written.
+    """
+    finish_replacements(spark, path, partition_col)
+    new = materialize(rows)
+    touched = collect_dates(new.select(F.col(partition_col).alias("date")))
+    held = read_partitions(spark, path, partition_col, touched, rows.schema)
+    if held is None:
+        overwrite_partitions(new, path, partition_col)
+        return
+    known = new.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = functools.reduce(operator.and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    replace_partitions(held.select(*rows.columns).join(known, same, "left_anti").unionByName(new), path, touched, partition_col)
+
+
 def write_batch_part(df: DataFrame, path: str, partition_col: str, batch_id: int) -> None:
     """Write one stream batch's state under ``{partition_col}=v/batch_id=N``.
 

@@ -3,8 +3,9 @@
 import datetime as dt
 
 from runledger.operators.ingest import newest_runs
+from runledger.sources.runs import date_ranges, scan_runs_for_dates
 from runledger.sources.stores import read_stores
-from tests.runs_fixture import GOLDEN, run, runs_df
+from tests.runs_fixture import GOLDEN, dates_df, run, runs_df
 
 
 def test_read_stores_prefers_current_table_and_skips_absent(spark, scratch):
@@ -41,3 +42,23 @@ def test_replayed_batch_state_overwrites(spark, scratch):
     assert got.count() == 4
     assert got.where("batch_id = 0").count() == 3
     assert sinks.read_partitions(spark, path, "date", [dt.date(2025, 8, 16)]) is None
+
+
+def test_distant_dates_do_not_read_the_time_between(spark, scratch):
+    runs = runs_df(spark, [run(str(i), f"{year}-08-14T23:59:59.5") for i, year in enumerate((2023, 2024, 2025))])
+    for year in (2023, 2024, 2025):
+        runs.where(f"year(start_time) = {year}").coalesce(1).write.mode("append").parquet(f"{scratch}/runs")
+    targets = dates_df(spark, [dt.date(2025, 8, 14), dt.date(2023, 8, 14), dt.date(2023, 8, 14), None])
+    found = scan_runs_for_dates(spark.read.schema(runs.schema).parquet(f"{scratch}/runs"), targets)
+    assert sorted(r.id for r in found.collect()) == ["0", "2"]
+    pushed = found._jdf.queryExecution().executedPlan().toString().split("PushedFilters")[1]
+    assert "Or(And(GreaterThanOrEqual(start_time,2023-08-14" in pushed
+    assert scan_runs_for_dates(runs, targets.limit(0)).count() == 0
+
+
+def test_date_ranges():
+    day = lambda n: dt.date(2025, 1, 1) + dt.timedelta(days=n)
+    days = [day(n) for n in (3, 1, 2, 9, 20, 21, 3)]
+    assert date_ranges(days) == [(day(1), day(3)), (day(9), day(9)), (day(20), day(21))]
+    assert date_ranges(days, 2) == [(day(1), day(9)), (day(20), day(21))]
+    assert date_ranges(days, 1) == [(day(1), day(21))] and date_ranges([]) == []
