@@ -63,3 +63,5 @@ RUNS_PER_DATE_CAP = 500
 # Reports and loads cover this many days before their last day, which is today unless given.
 REPORT_DAYS = 30
 REFRESH_DAYS = 7
+# The evaluator is out when it finishes nothing for so long.
+OUTAGE_HOURS = 6

@@ -44,9 +44,14 @@ def top_level(payload: Column | str) -> Column:
 
 
 def parsed_inputs(inputs: Column | str, fields: tuple[str, ...] = ()) -> Column:
-    """``ticket_id`` and ``ticket`` as variants, which keep text and numbers apart, and ``fields`` as text."""
-    texts = "".join(f", `{name}` string" for name in fields)
-    return whole_value(inputs, f"struct<ticket_id variant, ticket variant{texts}, {END} string>")
+    """``ticket_id``, ``ticket`` and ``fields`` as variants, which keep text and numbers apart."""
+    more = "".join(f", `{name}` variant" for name in fields)
+    return whole_value(inputs, f"struct<ticket_id variant, ticket variant{more}, {END} string>")
+
+
+def as_text(raw: Column) -> Column:
+    """The text that a variant holds; null for any other value."""
+    return F.when(F.schema_of_variant(raw) == "STRING", F.try_variant_get(raw, "$", "string"))
 
 
 def is_json(text: Column | str) -> Column:

@@ -388,3 +388,19 @@ def ticket_regressions(spark, data_dir) -> DataFrame:
 def comment_terms(spark, data_dir) -> DataFrame:
     """Words that set comments on bad answers apart from those on good ones."""
     return comparison.comment_terms(_log_evaluations(spark, data_dir))
+
+
+def compare_with_baseline(spark, data_dir, baseline) -> DataFrame:
+    """Experiments that answer better or worse than a baseline experiment on the same tickets."""
+    return comparison.compare_with_baseline(_log_evaluations(spark, data_dir), baseline)
+
+
+def failure_segments(spark, data_dir) -> DataFrame:
+    """Bad answers against those expected, per ticket type, channel, family, weekday and combination."""
+    evaluations = ingest.extract_evaluations(_t(spark, data_dir).runs(), input_fields=("channel",))
+    return comparison.failure_segments(evaluations)
+
+
+def evaluator_outages(spark, data_dir, hours=config.OUTAGE_HOURS) -> DataFrame:
+    """When the evaluator finished nothing for hours, and whether anything else ran."""
+    return audit.evaluator_outages(_t(spark, data_dir).runs(), hours)

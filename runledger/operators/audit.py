@@ -7,12 +7,12 @@ hold at most one row per calendar day; they are counted and broadcast only under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger import config
 from runledger.functions import names, payload
-from runledger.functions.times import date_lit, month_bounds
+from runledger.functions.times import date_lit, epoch_micros, month_bounds
 from runledger.operators.ranking import top_per_group
 from runledger.sources.runs import distinct_dates
 
@@ -295,3 +295,45 @@ def stale_verdicts(stored: DataFrame, log_evaluations: DataFrame) -> DataFrame:
         .select("run_id", "stored_quality", "stored_score", "current_quality", "current_score")
         .distinct()
     )
+
+
+def evaluator_outages(
+    runs: DataFrame, hours: int = config.OUTAGE_HOURS, project: str = config.PROJECT, evaluator: str = config.EVALUATOR
+) -> DataFrame:
+    """Times of ``hours`` or more between two finished runs of the evaluator, and what else ran meanwhile.
+
+    Such a gap lies between the last finished run of one clock hour and the first of a later one. So only
+    one row per clock hour is ordered, and other runs meet an outage through the hours that it covers.
+    """
+    per_hour = 3_600_000_000
+    hour = lambda micros: F.floor(micros / per_hour)
+    own = F.col("name") == evaluator
+    dated = runs.where((F.col("project") == project) & F.col("start_time").isNotNull()).select(
+        "start_time", epoch_micros(F.col("start_time")).alias("at"), own.alias("own"), (own & payload.has_outputs("outputs")).alias("finished")
+    )
+    busy = dated.where("finished").groupBy(hour(F.col("at")).alias("hour")).agg(
+        F.min(F.struct("at", "start_time")).alias("first"), F.max(F.struct("at", "start_time")).alias("last")
+    )
+    following = F.lead("first").over(Window.partitionBy(F.lit(0)).orderBy("hour"))
+    gaps = busy.select(F.col("last").alias("start"), following.alias("end")).where(
+        F.col("end.at") - F.col("start.at") >= hours * per_hour
+    )
+    covered = gaps.select("start", "end", F.explode(F.sequence(hour(F.col("start.at")), hour(F.col("end.at")))).alias("hour"))
+    meanwhile = (
+        dated.where(~F.col("finished"))
+        .withColumn("hour", hour(F.col("at")))
+        .join(covered, "hour")
+        .where((F.col("at") > F.col("start.at")) & (F.col("at") < F.col("end.at")))
+        .groupBy(F.col("start.start_time").alias("outage_start"))
+        .agg(F.count_if("own").alias("unfinished_runs"), F.count_if(~F.col("own")).alias("other_runs"))
+    )
+    outages = gaps.select(
+        F.col("start.start_time").alias("outage_start"),
+        F.col("end.start_time").alias("outage_end"),
+        ((F.col("end.at") - F.col("start.at")) / per_hour).alias("hours"),
+    )
+    none = F.lit(0).cast("bigint")
+    return outages.join(meanwhile, "outage_start", "left").select(
+        "outage_start", "outage_end", "hours",
+        F.coalesce("unfinished_runs", none).alias("unfinished_runs"), F.coalesce("other_runs", none).alias("other_runs"),
+    )

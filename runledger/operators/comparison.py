@@ -85,6 +85,88 @@ def experiment_adjusted_scores(evaluations: DataFrame, tolerance: float = TOLERA
     return state.select("experiment_name", "eval_count", "ticket_count", "avg_score", (mean + F.col("a")).alias("adjusted_score"))
 
 
+#: Of the differences called significant, so many are expected to be chance.
+FALSE_DISCOVERIES = 0.05
+
+
+def sign_test(better: F.Column, worse: F.Column) -> F.Column:
+    """How likely fair coin tosses split at least as unevenly, to either side: the two-sided exact sign test."""
+    n, k = better + worse, F.least(better, worse)
+    # For i heads: the logarithm of their chance, and the chance of i or fewer heads as a multiple of it.
+    start = F.struct((-n * math.log(2)).alias("log"), F.lit(1.0).alias("times"))
+    add = lambda at, i: F.struct(
+        (at["log"] + F.log((n - i + 1) / i)).alias("log"), (1 + at["times"] * i / (n - i + 1)).alias("times")
+    )
+    steps = F.when(k > 0, F.sequence(F.lit(1).cast("bigint"), k)).otherwise(F.array().cast("array<bigint>"))
+    return F.aggregate(steps, start, add, lambda at: F.least(F.lit(1.0), 2 * at["times"] * F.exp(at["log"])))
+
+
+def compare_with_baseline(evaluations: DataFrame, baseline: str, false_discoveries: float = FALSE_DISCOVERIES) -> DataFrame:
+    """Each experiment against a baseline, on the tickets that both scored.
+
+    An experiment's score on a ticket is its latest (ties to the lowest run id, then the highest score).
+    ``significant`` follows the Benjamini-Hochberg procedure over the sign tests of all experiments.
+    """
+    newest_first = F.struct((-epoch_micros(F.col("start_time"))).alias("age"), "run_id", (-F.col("score")).alias("less"))
+    scores = (
+        scored_evaluations(evaluations)
+        .groupBy("experiment_name", "ticket_id")
+        .agg((-F.min(newest_first)["less"]).alias("score"))
+    )
+    is_base = F.col("experiment_name") == baseline
+    base = scores.where(is_base).select("ticket_id", F.col("score").alias("base"))
+    compared = (
+        scores.where(~is_base)
+        .join(base, "ticket_id")
+        .groupBy("experiment_name")
+        .agg(
+            F.count(F.lit(1)).alias("shared_tickets"),
+            F.count_if(F.col("score") > F.col("base")).alias("better"),
+            F.count_if(F.col("score") < F.col("base")).alias("worse"),
+            F.avg("score").alias("avg_score"),
+            F.avg("base").alias("baseline_score"),
+        )
+        .withColumn("p_value", sign_test(F.col("better"), F.col("worse")))
+    )
+    # These windows span one row per experiment.
+    everything = Window.partitionBy(F.lit(0))
+    allowed = false_discoveries * F.row_number().over(everything.orderBy("p_value")) / F.count(F.lit(1)).over(everything)
+    ranked = compared.withColumn("_passed", F.when(F.col("p_value") <= allowed, F.col("p_value")))
+    limit = F.max("_passed").over(everything)
+    return ranked.withColumn("significant", F.coalesce(F.col("p_value") <= limit, F.lit(False))).drop("_passed")
+
+
+#: What a failure segment can fix.
+ATTRIBUTES = ("ticket_type", "channel", "family", "weekday")
+
+
+def failure_segments(evaluations: DataFrame) -> DataFrame:
+    """Evaluations and bad ones for every value of ticket type, channel, family and weekday and all their combinations.
+
+    ``evaluations`` carry the ``channel`` of their inputs. ``attributes`` names what a segment fixes, so a
+    fixed null differs from an attribute that isn't fixed. ``expected_bad`` is what the overall share
+    of bad answers would give.
+    """
+    bad = F.count_if(F.col("quality").isin(*config.BAD_LABELS))
+    family = names.experiment_family(F.col("experiment_name"))
+    cells = materialize(
+        evaluations.select(
+            "ticket_type", "channel", family.alias("family"), (F.weekday("date") + 1).alias("weekday"), "quality"
+        )
+        .groupBy(*ATTRIBUTES)
+        .agg(F.count(F.lit(1)).alias("eval_count"), bad.alias("bad_count"))
+    )
+    totals = cells.agg(F.sum("bad_count").alias("bad"), F.sum("eval_count").alias("n")).first()
+    share = totals["bad"] / totals["n"] if totals["n"] else 0.0
+    fixed = F.concat_ws(",", *[F.when(F.grouping(a) == 0, F.lit(a)) for a in ATTRIBUTES])
+    segments = cells.cube(*ATTRIBUTES).agg(
+        fixed.alias("attributes"), F.sum("eval_count").alias("eval_count"), F.sum("bad_count").alias("bad_count")
+    )
+    return segments.where(F.col("attributes") != "").select(
+        "attributes", *ATTRIBUTES, "eval_count", "bad_count", (F.col("eval_count") * share).alias("expected_bad")
+    )
+
+
 def ticket_regressions(evaluations: DataFrame) -> DataFrame:
     """Tickets that the newest experiment of a family judges bad although the one before judged them good.
 

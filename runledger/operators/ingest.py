@@ -33,7 +33,7 @@ def extract_evaluations(
     an experiment not starting with the excluded prefix (null names stay). Ticket, verdict and
     experiment come from the payloads; absent keys give nulls and text is kept as it is.
     ``carry`` names extra input columns passed through unchanged; ``input_fields`` adds
-    top-level keys of ``inputs`` as text columns of the same name.
+    top-level keys of ``inputs`` that hold text, as columns of the same name.
     """
     scoped = runs.where(F.col("start_time").isNotNull() & (F.col("name") == evaluator))
     if project is not None:
@@ -65,7 +65,7 @@ def extract_evaluations(
         F.col("start_time"),
         F.lit(evaluator).alias("evaluation_key"),
         *carry,
-        *[F.col("_in")[k].alias(k) for k in input_fields],
+        *[payload.as_text(F.col("_in")[k]).alias(k) for k in input_fields],
     )
 
 

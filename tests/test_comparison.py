@@ -1,6 +1,7 @@
 """Comparisons of experiments, on evaluations made up for the tests."""
 
 import datetime as dt
+import math
 
 import numpy as np
 import pytest
@@ -82,3 +83,24 @@ def test_adjusted_scores_of_nothing(spark):
     rows = frame(spark, [evaluation(None, None, None)])
     assert comparison.experiment_adjusted_scores(rows).count() == 0
     assert comparison.experiment_adjusted_scores(rows.where(F.lit(False))).count() == 0
+
+
+def test_sign_test_is_exact(spark):
+    splits = [(0, 0), (1, 0), (5, 5), (1, 9), (30, 12), (2000, 1800), (0, 3000)]
+    rows = spark.createDataFrame(splits, "b BIGINT, w BIGINT")
+    for r in rows.withColumn("p", comparison.sign_test(F.col("b"), F.col("w"))).collect():
+        n, k = r.b + r.w, min(r.b, r.w)
+        assert r.p == pytest.approx(min(1.0, 2 * sum(math.comb(n, i) for i in range(k + 1)) / 2**n), rel=1e-9, abs=1e-300)
+
+
+def test_compare_with_baseline(spark):
+    rows = [evaluation(t, None, PAY, score=0.5) for t in range(20)]
+    rows += [evaluation(t, None, "better", score=0.75) for t in range(5, 25)]
+    rows += [evaluation(t, None, "mixed", score=0.25 if t % 2 else 0.75) for t in range(10)] + [evaluation(99, None, "alone", score=1.0)]
+    # Of two scores at the same time that of the lowest run id counts, of two such the higher.
+    rows += [evaluation(0, None, "one", run="b", score=0.9), evaluation(0, None, "one", run="a", score=0.1), evaluation(0, None, "one", run="a", score=0.5)]
+    got = {r.experiment_name: tuple(r)[1:] for r in comparison.compare_with_baseline(frame(spark, rows + rows[:30]), PAY).collect()}
+    assert got.pop("better") == (15, 15, 0, 0.75, 0.5, pytest.approx(2 / 2**15), True)
+    assert got.pop("mixed") == (10, 5, 5, 0.5, 0.5, 1.0, False)
+    assert got == {"one": (1, 0, 0, 0.5, 0.5, 1.0, False)}
+    assert comparison.compare_with_baseline(frame(spark, rows), "none").count() == 0
