@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import functools
+import hashlib
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE = 1 << 20
+#: Bytes of the longest segment that is hashed by sums.
+LONG = 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,7 +53,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each segment data[start:end]; segments ascend and don't overlap or lie empty."""
+    """A 64-bit hash of each segment data[start:end]; segments ascend and don't overlap or lie empty.
+
+    Sums of powers are fast, but long segments can be made up that have equal ones. So those of more than
+    LONG bytes, which are rare, get a cryptographic hash.
+    """
     out = np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):
@@ -68,9 +75,16 @@ def hash_segments(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
             values *= np.cumsum(edge[:-1], dtype=np.int8).view(np.uint8)
         out[first:last] = mix(np.add.reduceat(values, begin) * inverse[begin] + lengths.astype(np.uint64))
         first = last
+    for i in np.flatnonzero(ends - starts > LONG).tolist():
+        out[i] = digest(data[starts[i] : ends[i]])[0]
     return out
 
 
+def digest(values: np.ndarray) -> np.ndarray:
+    """Two 64-bit numbers that no other array is known to have."""
+    return np.frombuffer(hashlib.blake2b(values.tobytes(), digest_size=16).digest(), np.uint64)
+
+
 class HashIndex:
     """An open-addressing table from non-zero 64-bit keys to row numbers, for whole arrays at a time."""
 

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from runledger.llm.arrays import PIECE, _powers, hash_segments, mix, text_bytes
-from runledger.llm.storage import bounded_batches
+from runledger.llm.arrays import LONG, PIECE, _powers, digest, hash_segments, mix, text_bytes
+from runledger.llm.storage import bounded_batches, saved
 
 #: Consecutive lines that make up a window.
 WINDOW = 3
 #: Words of a window that doesn't depend on lines.
 RUN = 26
+#: A window counts as common if more than one in so many rows of repeated windows is it.
+SPREAD = 1000
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -91,10 +93,14 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.concatenate([open_[whole], edge[few], taken])
     end = np.concatenate([close[whole + WINDOW - 1] + 1, edge_end[few], taken + RUN])
     own = text[first]
+    h1, h2 = hashed(0, first, end), hashed(1, first, end)
+    # As for long segments, sums could be made equal.
+    for i in np.flatnonzero(end - first > LONG).tolist():
+        h1[i], h2[i] = digest(word[first[i] : end[i]])
     return (
         own,
-        hashed(0, first, end).view(np.int64),
-        (hashed(1, first, end) >> np.uint64(32)).astype(np.uint32).view(np.int32),
+        h1.view(np.int64),
+        (h2 >> np.uint64(32)).astype(np.uint32).view(np.int32),
         (starts[first] - offsets[own]).astype(np.int32),
         (ends[end - 1] - offsets[own]).astype(np.int32),
     )
@@ -150,6 +156,22 @@ def _without(text: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFra
     return pd.DataFrame({"text": kept, "removed": removed})
 
 
+def _matched(windows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each window with the place of its first occurrence; rows of a common window are spread over all tasks."""
+    parts = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = repeated.agg(F.sum("n")).first()[0] or 0
+    # At most SPREAD windows make up so large a share.
+    common = F.col("n") > total / SPREAD
+    hot = repeated.where(common).select("h1", "h2", F.lit(parts).alias("parts"))
+    salt = F.coalesce(F.pmod(F.xxhash64("key", "first"), "parts"), F.lit(0).cast("long"))
+    salts = F.sequence(F.lit(0).cast("long"), F.when(common, parts - 1).otherwise(0).cast("long"))
+    return (
+        windows.join(F.broadcast(hot), ["h1", "h2"], "left")
+        .withColumn("salt", salt)
+        .join(repeated.select("h1", "h2", "kept", F.explode(salts).alias("salt")), ["h1", "h2", "salt"])
+    )
+
+
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with all their columns in ``doc`` (a struct), their ``text`` without repeated
     passages, and the numbers of the lines that they were ``removed`` from (null if none).
@@ -170,9 +192,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         windows.groupBy("h1", "h2")
         .agg(F.min(F.struct("key", "first")).alias("kept"), F.count("*").alias("n"))
         .where("n > 1")
-        .drop("n")
     )
-    later = windows.join(repeated, ["h1", "h2"]).where(F.struct("key", "first") > F.col("kept"))
+    later = _matched(windows, saved(repeated, "repeated")).where(F.struct("key", "first") > F.col("kept"))
     spans = later.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans")).withColumnRenamed("key", "in")
     found = rows.drop("text").join(spans, F.col("key.id").eqNullSafe(F.col("in.id")) & F.col("key.hash").eqNullSafe(F.col("in.hash")), "left")
     text = F.col("doc").getField(text_col)

@@ -148,6 +148,10 @@ class PieceEncoder:
         self.used = 0
         self.starts = np.zeros(self.index.capacity + 1, np.int64)
         self.lengths = np.zeros(self.index.capacity + 1, np.int32)
+        # The bytes of the pieces themselves.
+        self.text = np.zeros(1 << 16, np.uint8)
+        self.text_starts = np.zeros(self.index.capacity + 1, np.int64)
+        self.text_lengths = np.zeros(self.index.capacity + 1, np.int32)
 
     def encode(self, column: pa.Array):
         """Yield (first row, ids, ids per row) for runs of rows of a text column; null is empty."""
@@ -180,6 +184,9 @@ class PieceEncoder:
             found, keys = self._find(data, starts, ends)
         if found is None:  # more distinct pieces in one run than the table holds
             return self._whole(data, offsets)
+        sizes = self.text_lengths[found].astype(np.int64)
+        if (sizes != ends - starts).any() or (self.text[spans(self.text_starts[found], sizes)] != data).any():
+            return self._whole(data, offsets)  # two pieces have the same hash
         counts = self.lengths[found].astype(np.int64)
         ids = self.pool[spans(self.starts[found], counts)]
         bounds = np.append(0, np.cumsum(counts))
@@ -221,6 +228,13 @@ class PieceEncoder:
         self.starts[rows] = self.used + np.cumsum(counts) - counts
         self.lengths[rows] = counts
         self.used += len(ids)
+        sizes = (ends - starts)[order]
+        text_used = int(self.text_starts[rows[0] - 1] + self.text_lengths[rows[0] - 1]) if rows[0] else 0
+        while text_used + int(sizes.sum()) > len(self.text):
+            self.text = np.concatenate([self.text, np.zeros_like(self.text)])
+        self.text[text_used : text_used + int(sizes.sum())] = data[spans(starts[order], sizes)]
+        self.text_starts[rows] = text_used + np.cumsum(sizes) - sizes
+        self.text_lengths[rows] = sizes
         self.index.add(keys[order], rows.astype(np.int32))
 
     def _whole(self, data, offsets):

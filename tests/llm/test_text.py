@@ -193,3 +193,39 @@ def test_fingerprints_of_long_texts(spark):
     assert 0.99 < near("c", "d") < 1 and near("c", "e") < 0.001
     prints = s.select(*(fingerprints.fingerprint(F.col(c)).alias(c) for c in "cd")).first()
     assert prints.c != prints.d and len(prints.c) == 9 * len(s.first().c)
+
+
+def twins(length, letters="ab"):
+    """Two made-up words whose letters have equal sums of powers, whatever number is raised."""
+    bits = [bin(i).count("1") % 2 for i in range(length)]
+    return "".join(letters[b] for b in bits), "".join(letters[1 - b] for b in bits)
+
+
+def test_made_up_words_of_equal_sums_are_told_apart(spark, definition, plain):
+    from runledger.llm import similarity_join
+
+    a, b = twins(2048)
+    encoder = tokens.piece_encoder(definition)
+    (found,) = [np.split(ids, np.cumsum(n)[:-1]) for _, ids, n in encoder.encode(pa.array([a, b]))]
+    assert [x.tolist() for x in found] == [plain.encode_ordinary(a), plain.encode_ordinary(b)]
+    words = [" ".join(twins(2048, (" x ", " y "))[i].split()) for i in (0, 1)]  # the same with words
+    docs = spark.createDataFrame(list(enumerate([a, b, *words])), "doc_id long, text string")
+    assert {r.text for r in lines.remove_repeated_lines(docs).where("removed is null").collect()} >= {a, b}
+    groups = similarity_join.similar_groups(docs.where("doc_id < 2"))
+    assert {r.component_id for r in groups.collect()} == {0, 1}
+
+
+def test_pieces_of_equal_hash_get_their_own_ids(definition, plain, monkeypatch):
+    monkeypatch.setattr(tokens, "hash_segments", lambda data, starts, ends: (ends - starts).astype(np.uint64))
+    encoder = tokens.PieceEncoder(definition, 10)
+    texts = ["one two six", "ten", "", "red"]
+    found = [part for _, ids, n in encoder.encode(pa.array(texts)) for part in np.split(ids, np.cumsum(n)[:-1])]
+    assert [x.tolist() for x in found] == [plain.encode_ordinary(t) for t in texts]
+
+
+def test_a_passage_that_most_documents_share_stays_once(spark):
+    shared = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, f"{shared}\nown text {i}") for i in range(3000)], "doc_id long, text string")
+    rows = {r.doc.doc_id: r.text for r in lines.remove_repeated_lines(docs).collect()}
+    assert rows.pop(0) == f"{shared}\nown text 0"
+    assert len(rows) == 2999 and not any(len(set(text.split()) & set(shared.split())) > 25 for text in rows.values())
