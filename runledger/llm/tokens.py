@@ -137,7 +137,7 @@ def decode_text(ids: np.ndarray, definition: str) -> str:
 class PieceEncoder:
     """Encodes text columns, keeping the ids of the pieces seen so far."""
 
-    def __init__(self, definition: str, bits: int = 22):
+    def __init__(self, definition: str, bits: int = 20):
         self.tokenizer = load_tokenizer(definition)
         self.index = HashIndex(bits)
         self.clear()
