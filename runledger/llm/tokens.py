@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, pre_tokenizers
 
-from runledger.llm.arrays import HashIndex, hash_segments, spans, text_bytes
+from runledger.llm.arrays import LONG, HashIndex, digest, mix, spans, text_bytes
 
 #: Split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,6 +37,10 @@ _SOLID[0xC3:0xE0] = True
 _SOLID[0xE4:0xEA] = True
 _ASCII_SOLID = np.zeros(256, bool)
 _ASCII_SOLID[0x21:0x7F] = True
+#: Bytes of a piece that its key tells apart from all others so short.
+SHORT = 7
+# Masks of the first 0 to 8 bytes of a number.
+_FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def byte_characters() -> list[str]:
@@ -134,6 +138,24 @@ def decode_text(ids: np.ndarray, definition: str) -> str:
     return decode(ids, definition).decode("utf-8", "replace")
 
 
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as one number; zeros follow the end."""
+    return np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+
+def piece_keys(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A non-zero key for each piece. Pieces of up to SHORT bytes never share one with each other."""
+    eights, wide = _eights(data), sizes.astype(np.uint64)
+    keys = mix(eights[starts] & _FIRST[np.minimum(sizes, 8)] ^ wide << np.uint64(56))
+    for at in range(8, LONG, 8):
+        more = np.flatnonzero(sizes > at)
+        keys[more] = mix(keys[more] ^ eights[starts[more] + at] & _FIRST[np.minimum(sizes[more] - at, 8)])
+    for i in np.flatnonzero(sizes > LONG).tolist():
+        keys[i] = digest(data[starts[i] : starts[i] + sizes[i]])[0]
+    keys[keys == 0] = 1
+    return keys
+
+
 class PieceEncoder:
     """Encodes text columns, keeping the ids of the pieces seen so far."""
 
@@ -148,8 +170,9 @@ class PieceEncoder:
         self.used = 0
         self.starts = np.zeros(self.index.capacity + 1, np.int64)
         self.lengths = np.zeros(self.index.capacity + 1, np.int32)
-        # The bytes of the pieces themselves.
+        # The bytes of the longer pieces themselves, and the sizes of all.
         self.text = np.zeros(1 << 16, np.uint8)
+        self.text_used = 0
         self.text_starts = np.zeros(self.index.capacity + 1, np.int64)
         self.text_lengths = np.zeros(self.index.capacity + 1, np.int32)
 
@@ -184,17 +207,23 @@ class PieceEncoder:
             found, keys = self._find(data, starts, ends)
         if found is None:  # more distinct pieces in one run than the table holds
             return self._whole(data, offsets)
-        sizes = self.text_lengths[found].astype(np.int64)
-        if (sizes != ends - starts).any() or (self.text[spans(self.text_starts[found], sizes)] != data).any():
-            return self._whole(data, offsets)  # two pieces have the same hash
+        if not self._same(data, starts, ends - starts, found):
+            return self._whole(data, offsets)  # two pieces have the same key
         counts = self.lengths[found].astype(np.int64)
         ids = self.pool[spans(self.starts[found], counts)]
         bounds = np.append(0, np.cumsum(counts))
         return ids, np.diff(bounds[np.searchsorted(starts, offsets)])
 
+    def _same(self, data, starts, sizes, found) -> bool:
+        """Whether all pieces are those that were found for them."""
+        if (self.text_lengths[found] != sizes).any():
+            return False
+        longer = np.flatnonzero(sizes > SHORT)
+        starts, sizes, known = starts[longer], sizes[longer], self.text_starts[found[longer]]
+        return np.array_equal(data[spans(starts, sizes)], self.text[spans(known, sizes)])
+
     def _find(self, data, starts, ends):
-        keys = hash_segments(data, starts, ends)
-        keys[keys == 0] = 1
+        keys = piece_keys(data, starts, ends - starts)
         found = self.index.find(keys)
         missing = np.flatnonzero(found < 0)
         if len(missing):
@@ -229,12 +258,14 @@ class PieceEncoder:
         self.lengths[rows] = counts
         self.used += len(ids)
         sizes = (ends - starts)[order]
-        text_used = int(self.text_starts[rows[0] - 1] + self.text_lengths[rows[0] - 1]) if rows[0] else 0
-        while text_used + int(sizes.sum()) > len(self.text):
+        kept = np.where(sizes > SHORT, sizes, 0)
+        text_end = self.text_used + int(kept.sum())
+        while text_end > len(self.text):
             self.text = np.concatenate([self.text, np.zeros_like(self.text)])
-        self.text[text_used : text_used + int(sizes.sum())] = data[spans(starts[order], sizes)]
-        self.text_starts[rows] = text_used + np.cumsum(sizes) - sizes
+        self.text[self.text_used : text_end] = data[spans(starts[order], kept)]
+        self.text_starts[rows] = self.text_used + np.cumsum(kept) - kept
         self.text_lengths[rows] = sizes
+        self.text_used = text_end
         self.index.add(keys[order], rows.astype(np.int32))
 
     def _whole(self, data, offsets):

@@ -1,6 +1,7 @@
 """Tokens, token files, chats, lines, languages and fingerprints against plain versions of the same."""
 
 import hashlib
+import itertools
 import os
 import zlib
 
@@ -215,10 +216,17 @@ def test_made_up_words_of_equal_sums_are_told_apart(spark, definition, plain):
     assert {r.component_id for r in groups.collect()} == {0, 1}
 
 
-def test_pieces_of_equal_hash_get_their_own_ids(definition, plain, monkeypatch):
-    monkeypatch.setattr(tokens, "hash_segments", lambda data, starts, ends: (ends - starts).astype(np.uint64))
+def test_short_pieces_have_keys_of_their_own():
+    pieces = [bytes(p) for n in range(1, 8) for p in itertools.product(b"\x00a", repeat=n)]
+    sizes = np.array([len(p) for p in pieces])
+    keys = tokens.piece_keys(np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes) - sizes, sizes)
+    assert len(set(keys.tolist())) == len(pieces)
+
+
+def test_pieces_of_equal_key_get_their_own_ids(definition, plain, monkeypatch):
+    monkeypatch.setattr(tokens, "digest", lambda values: np.ones(2, np.uint64))
     encoder = tokens.PieceEncoder(definition, 10)
-    texts = ["one two six", "ten", "", "red"]
+    texts = ["one two six", "ab" * 20, "", "ba" * 20, "ab" * 21]
     found = [part for _, ids, n in encoder.encode(pa.array(texts)) for part in np.split(ids, np.cumsum(n)[:-1])]
     assert [x.tolist() for x in found] == [plain.encode_ordinary(t) for t in texts]
 
