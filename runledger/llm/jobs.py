@@ -42,11 +42,15 @@ def corpus_token_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode all documents, decode them again, and give size and digests of both."""
+    """Encode all documents, decode them again, and give size and digests of ids, text and offsets."""
     definition = byte_bpe_from_ranks(spark)
-    encoded = bpe.encode_documents(table(spark, data_dir, "documents"), definition)
+    encoded = bpe.encode_documents(table(spark, data_dir, "documents"), definition, offsets=True)
     return bpe.decode_documents(encoded, definition).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("offsets", 256).alias("offsets_sha256"),
     )
 
 
@@ -59,7 +63,7 @@ def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, read the records back, and describe each."""
+    """Archive all pages, rebuild the records, and describe each."""
     path = shared_path(spark, "archive")
     archive.write_archive(table(spark, data_dir, "pages"), path)
     return archive.read_archive(spark, path).select(
@@ -68,6 +72,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha1("payload").alias("payload_digest"),
         archive.header_field(F.col("header"), "WARC-Type").alias("record_type"),
         archive.referred_page(F.col("header")).alias("refers_to"),
+        F.sha2(archive.record_bytes(F.col("header"), F.col("payload")), 256).alias("record_sha256"),
     )
 
 

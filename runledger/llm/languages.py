@@ -20,7 +20,7 @@ from pyspark.sql import Window as W
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from runledger.llm.arrays import text_bytes
-from runledger.llm.storage import bounded_batches
+from runledger.llm.storage import bounded_batches, saved, sent_if_few
 
 DIMENSIONS = 4096
 UNKNOWN = "und"
@@ -122,14 +122,17 @@ def train(
 ) -> LanguageModel | None:
     """Learn from at most ``per_language`` texts of each label, chosen by a hash of their id.
 
-    Rows without label or text are left out. None if no row is left.
+    Rows without label or text are left out; rows that repeat id, label and text count once. None if no
+    row is left.
     """
     bounded_batches(labelled.sparkSession)
     rows = labelled.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(text_col).alias("text")).where(
         F.col("label").isNotNull() & (F.length("text") > 0)
     )
-    turn = F.row_number().over(W.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    chosen = rows.select("label", "id").withColumn("turn", turn).where(F.col("turn") <= per_language).select("id").distinct()
+    rows = rows.withColumn("key", F.xxhash64("id", "label", "text"))
+    turn = F.row_number().over(W.partitionBy("label").orderBy(F.xxhash64("id"), "key"))
+    chosen = rows.select("label", "id", "key").distinct().withColumn("turn", turn).where(F.col("turn") <= per_language)
+    chosen = sent_if_few(saved(chosen.select("key"), "sample"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +141,7 @@ def train(
             yield pa.RecordBatch.from_arrays([batch.column("id").cast(pa.string()), batch.column("label"), vectors], ["id", "label", "counts"])
 
     # The sample is bounded by the number of languages.
-    found = rows.join(chosen, "id", "left_semi").select("id", "label", "text").mapInArrow(count, "id string, label string, counts binary")
+    found = rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("id", "label", "text").mapInArrow(count, "id string, label string, counts binary")
     sample = found.toPandas().sort_values(["label", "id", "counts"])
     if sample.empty:
         return None

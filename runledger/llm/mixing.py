@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.storage import saved
+from runledger.llm.storage import saved, sent_if_few
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Hash seeds among which each source takes the one whose mix comes nearest to its target.
@@ -83,7 +83,7 @@ def mix_sources(
     tried = [F.sum(F.col("size") * _copies(F.col("rate"), F.col("key"), F.lit(i))).alias(f"taken{i}") for i in range(SEEDS)]
     missed = lambda i: F.struct(F.abs(F.col(f"taken{i}") - F.col("target")).alias("by"), F.lit(i).alias("seed"))
     seeds = (
-        sizes.join(rates, same(sizes))
+        sizes.join(sent_if_few(rates), same(sizes))
         .select(rates["source"].alias("mixed"), "size", "key", "rate", "target")
         .groupBy("mixed", "target")
         .agg(*tried)
@@ -93,7 +93,7 @@ def mix_sources(
         rates.join(seeds, F.col("mixed").eqNullSafe(F.col("source"))).select("source", "source_size", "target", "rate", "seed"),
         "seeds",
     )
-    return rows.join(chosen, rows["source"].eqNullSafe(chosen["source"])).select(
+    return rows.join(sent_if_few(chosen), rows["source"].eqNullSafe(chosen["source"])).select(
         "doc", "size", "source_size", "target", _copies(F.col("rate"), F.col("key"), F.col("seed")).alias("copies")
     )
 

@@ -6,6 +6,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Rows up to which a table of short rows is sent to every task.
+FEW = 100_000
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
@@ -26,6 +30,11 @@ def bounded_batches(spark: SparkSession, rows: int = 500) -> None:
         spark.conf.set(name, rows)
 
 
+def sent_if_few(df: DataFrame, rows: int = FEW) -> DataFrame:
+    """A saved table of short rows, to be joined without moving the other side unless it has too many rows."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Keep a table's rows in the shared folder, so later steps and lost executors don't make them anew.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runledger.llm.range_coding import Block, RangeCoder, scaled_frequencies
-from runledger.llm.storage import bounded_batches
+from runledger.llm.storage import bounded_batches, saved, sent_if_few
 from runledger.llm.tokens import piece_encoder
 
 #: A block ends with the document that brings it to this many ids.
@@ -218,6 +218,6 @@ def read_token_file(spark: SparkSession, path: str, id_col: str = "doc_id") -> D
     )
     return (
         blocks.mapInArrow(_read_blocks(frequencies, to_arrow_schema(schema)), schema)
-        .join(totals, "shard")
+        .join(sent_if_few(saved(totals, "offsets")), "shard")
         .select(id_col, (F.col("before") + F.col("local_start")).alias("start"), "n_tokens", "ids")
     )
