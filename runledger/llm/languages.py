@@ -29,6 +29,8 @@ _RUN_BYTES = 1 << 20
 _REJECT = 0.3
 #: Below this many distinct trigrams a text can't come near a centroid: its cosine grows with their root.
 _ENOUGH = 200
+#: Parts of a language among which its sample is chosen first.
+_PARTS = 64
 
 _FOLDED = np.full(256, 0x20, np.uint8)
 _FOLDED[ord("a") : ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
@@ -130,8 +132,10 @@ def train(
         F.col("label").isNotNull() & (F.length("text") > 0)
     )
     rows = rows.withColumn("key", F.xxhash64("id", "label", "text"))
-    turn = F.row_number().over(W.partitionBy("label").orderBy(F.xxhash64("id"), "key"))
-    chosen = rows.select("label", "id", "key").distinct().withColumn("turn", turn).where(F.col("turn") <= per_language)
+    chosen = rows.select("label", "id", "key", F.pmod("key", F.lit(_PARTS)).alias("part")).distinct()
+    for group in (["label", "part"], ["label"]):  # first by part, so that no task sorts a whole language
+        turn = F.row_number().over(W.partitionBy(*group).orderBy(F.xxhash64("id"), "key"))
+        chosen = chosen.withColumn("turn", turn).where(F.col("turn") <= per_language)
     chosen = sent_if_few(saved(chosen.select("key"), "sample"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

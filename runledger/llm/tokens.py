@@ -24,7 +24,7 @@ from runledger.llm.arrays import LONG, HashIndex, digest, mix, spans, text_bytes
 #: Split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts are encoded in runs of about this many bytes, which bounds a worker's memory.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 _SPACE, _BREAK = 0x20, 0x0A
 _LETTER = np.zeros(256, bool)
 _LETTER[ord("a") : ord("z") + 1] = _LETTER[ord("A") : ord("Z") + 1] = True
@@ -156,10 +156,21 @@ def piece_keys(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nd
     return keys
 
 
+def _stored(sizes: np.ndarray) -> np.ndarray:
+    """How many bytes are kept of pieces of these sizes."""
+    return np.where(sizes > SHORT, sizes, 0)
+
+
+def _with_room(values: np.ndarray, size: int) -> np.ndarray:
+    while size > len(values):
+        values = np.concatenate([values, np.zeros_like(values)])
+    return values
+
+
 class PieceEncoder:
-    """Encodes text columns, keeping the ids of the pieces seen so far."""
+    """Encodes text columns, keeping the ids of pieces seen before. A full table forgets those that didn't recur."""
 
-    def __init__(self, definition: str, bits: int = 22):
+    def __init__(self, definition: str, bits: int = 20):
         self.tokenizer = load_tokenizer(definition)
         self.index = HashIndex(bits)
         self.clear()
@@ -175,6 +186,7 @@ class PieceEncoder:
         self.text_used = 0
         self.text_starts = np.zeros(self.index.capacity + 1, np.int64)
         self.text_lengths = np.zeros(self.index.capacity + 1, np.int32)
+        self.recurred = np.zeros(self.index.capacity + 1, bool)
 
     def encode(self, column: pa.Array):
         """Yield (first row, ids, ids per row) for runs of rows of a text column; null is empty."""
@@ -201,10 +213,13 @@ class PieceEncoder:
         cut[-1] = False
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
-        found, keys = self._find(data, starts, ends)
+        found = self._find(data, starts, ends)
+        if found is None:
+            self._forget()
+            found = self._find(data, starts, ends)
         if found is None:
             self.clear()
-            found, keys = self._find(data, starts, ends)
+            found = self._find(data, starts, ends)
         if found is None:  # more distinct pieces in one run than the table holds
             return self._whole(data, offsets)
         if not self._same(data, starts, ends - starts, found):
@@ -226,13 +241,14 @@ class PieceEncoder:
         keys = piece_keys(data, starts, ends - starts)
         found = self.index.find(keys)
         missing = np.flatnonzero(found < 0)
+        self.recurred[found] = True  # -1 marks the last row, which stays unused
         if len(missing):
             new, where = np.unique(keys[missing], return_index=True)
             if self.index.size + len(new) > self.index.capacity:
-                return None, keys
+                return None
             self._learn(data, new, starts[missing[where]], ends[missing[where]])
             found[missing] = self.index.find(keys[missing])
-        return found, keys
+        return found
 
     def _learn(self, data, keys, starts, ends) -> None:
         """Encode new pieces: single words by the model itself, the others by the whole tokenizer."""
@@ -250,23 +266,32 @@ class PieceEncoder:
         order = np.concatenate([words, rest])
         counts = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum()))
-        while self.used + len(ids) > len(self.pool):
-            self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
-        self.pool[self.used : self.used + len(ids)] = ids
+        self._store(keys[order], ids, counts, data[spans(starts[order], _stored((ends - starts)[order]))], (ends - starts)[order])
+
+    def _store(self, keys, ids, counts, text, sizes) -> None:
+        """Add pieces: their ids, and the bytes of the longer ones, one piece after another."""
         rows = np.arange(self.index.size, self.index.size + len(keys))
+        self.pool = _with_room(self.pool, self.used + len(ids))
+        self.pool[self.used : self.used + len(ids)] = ids
         self.starts[rows] = self.used + np.cumsum(counts) - counts
         self.lengths[rows] = counts
         self.used += len(ids)
-        sizes = (ends - starts)[order]
-        kept = np.where(sizes > SHORT, sizes, 0)
-        text_end = self.text_used + int(kept.sum())
-        while text_end > len(self.text):
-            self.text = np.concatenate([self.text, np.zeros_like(self.text)])
-        self.text[self.text_used : text_end] = data[spans(starts[order], kept)]
-        self.text_starts[rows] = self.text_used + np.cumsum(kept) - kept
+        self.text = _with_room(self.text, self.text_used + len(text))
+        self.text[self.text_used : self.text_used + len(text)] = text
+        self.text_starts[rows] = self.text_used + np.cumsum(_stored(sizes)) - _stored(sizes)
         self.text_lengths[rows] = sizes
-        self.text_used = text_end
-        self.index.add(keys[order], rows.astype(np.int32))
+        self.text_used += len(text)
+        self.index.add(keys, rows.astype(np.int32))
+
+    def _forget(self) -> None:
+        """Keep only the pieces that came again since the table was last full."""
+        places = np.flatnonzero(self.index.keys)
+        places = places[self.recurred[self.index.rows[places]]]
+        keys, rows = self.index.keys[places], self.index.rows[places]
+        counts, sizes = self.lengths[rows].astype(np.int64), self.text_lengths[rows].astype(np.int64)
+        ids, text = self.pool[spans(self.starts[rows], counts)], self.text[spans(self.text_starts[rows], _stored(sizes))]
+        self.clear()
+        self._store(keys, ids, counts, text, sizes)
 
     def _whole(self, data, offsets):
         raw = data.tobytes()

@@ -223,6 +223,17 @@ def test_short_pieces_have_keys_of_their_own():
     assert len(set(keys.tolist())) == len(pieces)
 
 
+def test_full_table_keeps_the_pieces_that_recur(definition, plain):
+    encoder = tokens.PieceEncoder(definition, 8)
+    for i in range(60):
+        text = " ".join(["often", "repeated", "words", *(f"once{i}x{j}" for j in range(i % 13))])
+        ((_, ids, _),) = encoder.encode(pa.array([text]))
+        assert ids.tolist() == plain.encode_ordinary(text)
+    known = encoder.index.size
+    list(encoder.encode(pa.array(["often repeated words"])))
+    assert encoder.index.size == known
+
+
 def test_pieces_of_equal_key_get_their_own_ids(definition, plain, monkeypatch):
     monkeypatch.setattr(tokens, "digest", lambda values: np.ones(2, np.uint64))
     encoder = tokens.PieceEncoder(definition, 10)
