@@ -198,7 +198,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = rows.drop("text").join(spans, F.col("key.id").eqNullSafe(F.col("in.id")) & F.col("key.hash").eqNullSafe(F.col("in.hash")), "left")
     text = F.col("doc").getField(text_col)
     hit = F.when(F.col("spans").isNotNull(), text)
-    without = F.pandas_udf(_without, "struct<text: string, removed: array<int>>")
+    # Otherwise each later filter and column would run the function again.
+    without = F.pandas_udf(_without, "struct<text: string, removed: array<int>>").asNondeterministic()
     return found.withColumn("out", without(hit, F.col("spans.first"), F.col("spans.last"))).select(
         "doc", F.coalesce("out.text", text).alias("text"), F.col("out.removed").alias("removed")
     )

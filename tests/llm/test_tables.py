@@ -146,3 +146,9 @@ def test_archive(spark, scratch):
     assert spark.read.parquet(f"{scratch}/a/payloads").count() == 3
     archive.write_archive(table.where("false"), f"{scratch}/b")
     assert archive.read_archive(spark, f"{scratch}/b").count() == 0
+
+
+def test_mix_moves_no_texts(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (2, "c", None)], "doc_id long, text string, source string")
+    plan = mixing.mix_sources(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

@@ -125,6 +125,13 @@ def test_repeated_lines(spark):
     assert lines.remove_repeated_lines(table.where("false")).count() == 0
 
 
+def test_texts_are_cut_once_whatever_follows(spark):
+    docs = spark.createDataFrame([(1, "a\nb\nc"), (2, "a\nb\nc")], "doc_id long, text string")
+    kept = lines.remove_repeated_lines(docs).where("removed is null or trim(text) != ''").select("doc", F.length("text"), "text")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.doc.doc_id for r in kept.collect()] == [1]
+
+
 def test_repeated_passages_within_lines(spark):
     words = [f"w{i * 7919 % 10007}" for i in range(400)]
     passage, short = " ".join(words[:51]), "One short text. It has two sentences."
