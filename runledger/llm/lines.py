@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from runledger.llm.arrays import LONG, PIECE, _powers, digest, hash_segments, mix, text_bytes
+from runledger.llm.similarity_join import HashBits
 from runledger.llm.storage import bounded_batches, saved
 
 #: Consecutive lines that make up a window.
@@ -106,8 +107,11 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     )
 
 
-def _all_windows(rows: DataFrame) -> DataFrame:
-    """``key``, ``h1``, ``h2``, ``first`` and ``last`` (the byte after it) of all windows of the texts."""
+def _all_windows(rows: DataFrame, wanted: HashBits | None = None) -> DataFrame:
+    """``key``, ``h1``, ``h2``, ``first`` and ``last`` (the byte after it) of all windows of the texts.
+
+    With ``wanted``, most windows whose ``h1`` isn't among those hashes are left out.
+    """
     kinds = {"h1": T.LongType(), "h2": T.IntegerType(), "first": T.IntegerType(), "last": T.IntegerType()}
     schema = T.StructType([rows.schema["key"], *(T.StructField(name, kind) for name, kind in kinds.items())])
     arrow = to_arrow_schema(schema)
@@ -120,6 +124,9 @@ def _all_windows(rows: DataFrame) -> DataFrame:
                 end = max(int(np.searchsorted(offsets, offsets[begin] + PIECE, "right")) - 1, begin + 1)
                 part = offsets[begin : end + 1]
                 own, *found = _windows(data[part[0] : part[-1]], part - part[0])
+                if wanted is not None:
+                    use = wanted.has(found[0].view(np.uint64))
+                    own, found = own[use], [column[use] for column in found]
                 keys = batch.column("key").take(pa.array(own + begin))
                 yield pa.RecordBatch.from_arrays([keys, *map(pa.array, found)], schema=arrow)
                 begin = end
@@ -187,13 +194,14 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(
         F.struct("*").alias("doc"), F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("hash")).alias("key"), F.col(text_col).alias("text")
     )
-    windows = _all_windows(rows)
     repeated = (
-        windows.groupBy("h1", "h2")
+        _all_windows(rows).groupBy("h1", "h2")
         .agg(F.min(F.struct("key", "first")).alias("kept"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    later = _matched(windows, saved(repeated, "repeated")).where(F.struct("key", "first") > F.col("kept"))
+    repeated = saved(repeated, "repeated")
+    # Most windows are unique; they needn't move a second time.
+    later = _matched(_all_windows(rows, HashBits(repeated, "h1")), repeated).where(F.struct("key", "first") > F.col("kept"))
     spans = later.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans")).withColumnRenamed("key", "in")
     found = rows.drop("text").join(spans, F.col("key.id").eqNullSafe(F.col("in.id")) & F.col("key.hash").eqNullSafe(F.col("in.hash")), "left")
     text = F.col("doc").getField(text_col)
