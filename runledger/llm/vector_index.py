@@ -7,6 +7,10 @@ of a vector or a query; a query reads the lists whose distance is within a ratio
 further ones until they hold as many vectors as it asks for. The ratios are widened until some queries,
 compared with every vector, find nearly all of their neighbours.
 
+Lists return only rows that reach a score which, by the sample, about twice the wanted rows of the whole
+table reach. So what they return grows with the queries, not with queries times lists. A query that gets
+too few rows this way searches its lists again without that score.
+
 The largest inner product becomes the smallest distance by one more component: each vector gets
 what its length lacks to the greatest length, a query gets 0 there.
 """
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from runledger.llm.storage import saved
+from runledger.llm.storage import saved, sent_if_few
 
 #: Vectors that the centroids are learnt from, at most.
 SAMPLE = 20_000
@@ -34,6 +38,8 @@ LIST_ROWS, MOST_LISTS = 1000, 2048
 #: The first pair is taken by which TRIED queries find the share RECALL of their neighbours; the last reads all lists.
 RATIOS = ((1.01, 1.2), (1.03, 1.25), (1.03, 1.35), (1.05, 1.5), (1.05, 1.75), (1.05, 2.5), (1.0, 1e9))
 RECALL, TRIED = 0.95, 100
+#: Lists return the rows of a score that this many times the wanted rows reach, and so many more of the sample.
+SPARE, SPARE_SAMPLED = 2, 3
 #: Rows of a list and queries that one group compares.
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 1024
 #: Pairs of a row and a query that are scored at once.
@@ -206,10 +212,36 @@ def _assigned(
     return rows.mapInArrow(assign, schema).withColumn("lists", F.size("list")).withColumn("list", F.explode("list"))
 
 
-def nearest_rows(ids: np.ndarray, x: np.ndarray, names: np.ndarray, queries: np.ndarray, k: int, most: int) -> pd.DataFrame:
-    """The k best rows of x for each query but itself; ``most`` of them are sure to hold k others, if there are."""
+def _with_least_scores(queries: DataFrame, sample: np.ndarray, share: float, k: int) -> DataFrame:
+    """Queries with the score ``least`` that rows must reach; the sample holds ``share`` of all rows."""
+    rank = int(np.ceil(SPARE * (k + 1) * share)) + SPARE_SAMPLED  # one may be the query itself
+    if len(sample) < rank:
+        return queries.withColumn("least", F.lit(float("-inf")))
+    schema = T.StructType(queries.schema.fields + [T.StructField("least", T.DoubleType())])
+    arrow = to_arrow_schema(schema)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
+                near = _matrix(part.column("vector")) @ sample.T
+                least = np.partition(near, -rank, axis=1)[:, -rank]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(least)], schema=arrow)
+
+    return queries.mapInArrow(score, schema)
+
+
+def nearest_rows(
+    ids: np.ndarray, x: np.ndarray, names: np.ndarray, queries: np.ndarray, least: np.ndarray, k: int, most: int
+) -> pd.DataFrame:
+    """The k best rows of x for each query but itself, of those that reach the query's ``least`` score.
+
+    ``most`` rows are sure to hold k others, if there are.
+    """
     near = queries @ x.T
-    limit = np.partition(near, -most, axis=1)[:, -most]
+    limit = least.copy()
+    many = np.count_nonzero(near >= limit[:, None], axis=1) > most
+    limit[many] = np.partition(near[many], -most, axis=1)[:, -most]
     # Products of a matrix differ in their last digits, so rows about the limit are scored again.
     query, row = np.nonzero(near >= (limit - 1e-9 * np.maximum(1.0, np.abs(limit)))[:, None])
     other = ids[row] != names[query]
@@ -221,6 +253,40 @@ def nearest_rows(ids: np.ndarray, x: np.ndarray, names: np.ndarray, queries: np.
     return pd.DataFrame({"query_id": names[query[first]], "id": ids[row[first]], "score": score[first]})
 
 
+def rows_from_lists(stored: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """What the lists return to their queries: at most the k best rows of each block that reach ``least``."""
+    # Long lists and busy ones are compared in blocks: every block of rows with every block of queries.
+    count = lambda df, name, most: df.groupBy("list").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
+    blocks = count(stored, "row_blocks", BLOCK_ROWS).join(count(asked, "query_blocks", BLOCK_QUERIES), "list")
+    dealt = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    left = stored.join(blocks, "list").select("list", "id", "vector", dealt("row_blocks").alias("a"), every("query_blocks").alias("b"))
+    right = asked.join(blocks, "list").select("list", "id", "vector", "least", every("row_blocks").alias("a"), dealt("query_blocks").alias("b"))
+
+    def best(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"query_id": [], "id": [], "score": []})]
+        if len(rows) and len(queries):
+            rows = rows.sort_values("id")
+            ids, x = rows["id"].to_numpy(), np.stack(rows["vector"])
+            names, q, least = queries["id"].to_numpy(), np.stack(queries["vector"]), queries["least"].to_numpy()
+            most = min(k + 1, len(ids))  # one may be the query itself
+            step = max(1, COMPARED // len(ids))
+            found = [nearest_rows(ids, x, names[i : i + step], q[i : i + step], least[i : i + step], k, most) for i in range(0, len(q), step)]
+        return pd.concat(found)
+
+    kind = stored.schema["id"].dataType.simpleString()
+    return (
+        left.groupBy("list", "a", "b")
+        .cogroup(right.groupBy("list", "a", "b"))
+        .applyInPandas(best, f"query_id {kind}, id {kind}, score double")
+    )
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    order = F.expr("row_number() over (partition by query_id order by score desc, id)")
+    return found.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", order).where(F.col("rank") <= k)
+
+
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Id and vector (in double precision) of the rows that can take part in a search."""
     v = F.col(vector_col).cast("array<double>")
@@ -269,8 +335,7 @@ def nearest(
     share = min(1.0, SAMPLE / n)
     drawn = F.xxhash64("id").bitwiseAND(F.lit((1 << 53) - 1)) <= F.lit(int(share * ((1 << 53) - 1)))
     sample = np.array([r.vector for r in rows.where(drawn).orderBy("id").limit(2 * SAMPLE).select("vector").collect()] or [rows.first().vector])
-    sample = _placed(sample, longest)
-    graph = CentroidGraph.build(balanced_centroids(sample, max(1, min(MOST_LISTS, n // LIST_ROWS, len(sample) // 8))))
+    graph = CentroidGraph.build(balanced_centroids(_placed(sample, longest), max(1, min(MOST_LISTS, n // LIST_ROWS, len(sample) // 8))))
 
     store, search = measured_ratios(rows, is_query, graph, longest, k)
 
@@ -279,37 +344,13 @@ def nearest(
     held = np.zeros(len(graph.centres))
     for row in stored.groupBy("list").agg(F.sum(1 / F.col("lists")).alias("held")).collect():  # one row per list
         held[row.list] = row.held
-    asked = saved(_assigned(rows.where(is_query), graph, search, held=held, need=k + 1), "probes")
-    # Long lists and busy ones are compared in blocks: every block of rows with every block of queries.
-    count = lambda df, name, most: df.groupBy("list").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
-    blocks = count(stored, "row_blocks", BLOCK_ROWS).join(count(asked, "query_blocks", BLOCK_QUERIES), "list")
-    dealt = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
-    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-    left = stored.join(blocks, "list").select("list", "id", "vector", dealt("row_blocks").alias("a"), every("query_blocks").alias("b"))
-    right = asked.join(blocks, "list").select("list", "id", "vector", every("row_blocks").alias("a"), dealt("query_blocks").alias("b"))
-
-    def best(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"query_id": [], "id": [], "score": []})]
-        if len(rows) and len(queries):
-            rows = rows.sort_values("id")
-            ids, x = rows["id"].to_numpy(), np.stack(rows["vector"])
-            names, q = queries["id"].to_numpy(), np.stack(queries["vector"])
-            most = min(k + 1, len(ids))  # one may be the query itself
-            step = max(1, COMPARED // len(ids))
-            found = [nearest_rows(ids, x, names[i : i + step], q[i : i + step], k, most) for i in range(0, len(q), step)]
-        return pd.concat(found)
-
-    kind = rows.schema["id"].dataType.simpleString()
-    found = (
-        left.groupBy("list", "a", "b")
-        .cogroup(right.groupBy("list", "a", "b"))
-        .applyInPandas(best, f"query_id {kind}, id {kind}, score double")
-    )
-    order = F.expr("row_number() over (partition by query_id order by score desc, id)")
-    return (
-        found.groupBy("query_id", "id")
-        .agg(F.max("score").alias("score"))
-        .withColumn("rank", order)
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", F.col("id").alias(id_col), "score")
-    )
+    queries = _with_least_scores(rows.where(is_query), sample, share, k)
+    asked = saved(_assigned(queries, graph, search, held=held, need=k + 1), "probes")
+
+    found = saved(_ranked(rows_from_lists(stored, asked, k), k), "found")
+    served = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = saved(asked.where(F.col("least") > float("-inf")).select("id").distinct().join(served, "id", "left_anti"), "short")
+    if not short.isEmpty():
+        again = asked.join(sent_if_few(short), "id").withColumn("least", F.lit(float("-inf")))
+        found = _ranked(found.drop("rank").unionByName(rows_from_lists(stored, again, k)), k)
+    return found.select("query_id", "rank", F.col("id").alias(id_col), "score")

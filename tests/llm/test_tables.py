@@ -126,6 +126,33 @@ def test_nearest_among_many_lists(spark, monkeypatch):
     assert found >= 0.92 * 300 * 20
 
 
+def test_lists_return_few_rows(spark, monkeypatch):
+    """What lists return doesn't grow with the number of lists that a query reads."""
+    monkeypatch.setattr(vector_index, "LIST_ROWS", 100)
+    returned = []
+
+    def counted(*args, lists=vector_index.rows_from_lists):
+        found = lists(*args)
+        returned.append(found.count())
+        return found
+
+    monkeypatch.setattr(vector_index, "rows_from_lists", counted)
+    x = np.random.default_rng(7).normal(size=(4000, 24))  # without clusters, so queries read most lists
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert vector_index.nearest(table, F.col("id") % 40 == 0).count() == 100 * 20
+    assert len(returned) == 1 and returned[0] <= 100 * 20 * 5
+
+
+def test_nearest_searches_again_for_what_is_missing(spark, monkeypatch):
+    """A score that too few rows reach costs a second search, but no neighbours."""
+    x = np.random.default_rng(8).normal(size=(3000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    search = lambda: vector_index.nearest(table, F.col("id") % 100 == 0).orderBy("query_id", "rank").collect()
+    expected = search()
+    monkeypatch.setattr(vector_index, "SPARE", 0)
+    assert len(expected) == 30 * 20 and search() == expected
+
+
 def test_archive(spark, scratch):
     long = "é" * 600
     pages = [(1, "http://a/\r\nX: y", long), (2, None, long), (3, "http://b/", "short"), (4, "http://c/", "short"), (5, "u", None), (6, "u", ""), (7, "v", long)]
